@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -45,7 +46,10 @@ def _normalise(frame: pd.DataFrame) -> pd.DataFrame:
 def _cell(v):
     if v is None:
         return ("",)
-    if isinstance(v, float):
+    if isinstance(v, bool) or type(v).__name__ in ("bool", "bool_"):
+        return ("b", bool(v))
+    if isinstance(v, (int, float)) or type(v).__module__ == "numpy" and hasattr(v, "dtype") and v.dtype.kind in "iuf":
+        v = float(v)
         if math.isnan(v):
             return ("nan",)
         return ("f", round(v, 9))
@@ -55,6 +59,10 @@ def _cell(v):
         return ("l", tuple(_cell(x) for x in v))
     if isinstance(v, pd.Timestamp):
         return ("t", v.to_datetime64().astype("datetime64[us]").astype("int64"))
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return ("t", pd.Timestamp(v).to_datetime64().astype("datetime64[us]").astype("int64"))
+    if isinstance(v, datetime.datetime):
+        return ("t", pd.Timestamp(v).to_datetime64().astype("datetime64[us]").astype("int64"))
     if v is pd.NaT:
         return ("",)
     return ("v", str(v) if not isinstance(v, (int, bool)) else v)
