@@ -142,3 +142,9 @@ def vehicle_columns(station_id: Column, v: Column) -> list[Column]:
         v["ebike_battery_level"].alias("vehicle_ebike_battery_level"),
         v["type"]["id"].alias("vehicle_type_id"), v["type"]["name"].alias("vehicle_type_name"),
     ]
+
+
+def is_good_snapshot(status: Column, body: Column) -> Column:
+    """A poll a load can read: status 200 and an object body with a stations array."""
+    stations = parse_stations(body, SNAPSHOT_FOR_COUNTS)
+    return F.coalesce((status == GOOD_STATUS) & is_json_object(body) & stations.isNotNull(), F.lit(False))
