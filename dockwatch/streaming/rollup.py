@@ -49,7 +49,8 @@ def first_whole_hour(lo: datetime) -> datetime:
 
 
 class RollupStore:
-    """Folders of the stream: the stored inputs, the loaded span and the availability table."""
+    """Folders of the stream: each station id once, the vehicle rows by load date, the loaded span
+    and the availability table."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -76,8 +77,9 @@ def _hours(start: datetime, stop: datetime) -> list[datetime]:
 def recompute_hours(spark: SparkSession, store: RollupStore, hours: DataFrame, lo_hour: datetime,
                     hi_hour: datetime) -> None:
     """Recompute the given run hours (within lo_hour..hi_hour) from the stored rows."""
-    stations = store.seen(store.stations, "station_id string, ingestion_time timestamp")
-    capacity = store.seen(store.capacity, "station_id string, vehicle_type_id string, ingestion_time timestamp")
+    stations = store.seen(store.stations, "station_id string")
+    capacity = store.seen(store.capacity,
+                          "station_id string, vehicle_type_id string, ingestion_time timestamp, ingestion_date date")
     wanted = hours.where(F.col("run_hour").between(F.lit(lo_hour), F.lit(hi_hour))).distinct()
     bounds = wanted.agg(F.unix_micros(F.min("run_hour")).alias("lo"), F.unix_micros(F.max("run_hour")).alias("hi")).first()
     if bounds["lo"] is None:
@@ -85,7 +87,7 @@ def recompute_hours(spark: SparkSession, store: RollupStore, hours: DataFrame, l
     first, last = from_micros(bounds["lo"]), from_micros(bounds["hi"])
     marks = wanted.select("run_hour", F.explode(mark_sequence(first - SPAN, last)).alias("ingestion_time")) \
         .where(run_hour_of_mark(F.col("ingestion_time")) == F.col("run_hour")).select("ingestion_time")
-    grid = (stations.select("station_id").distinct()
+    grid = (stations.select("station_id")
             .select("station_id", F.explode(mark_sequence(first - SPAN, last)).alias("ingestion_time"))
             .join(marks, "ingestion_time", "left_semi"))
     counts = mark_counts(capacity, first - SPAN, last)
@@ -99,11 +101,13 @@ def rollup_batch(spark: SparkSession, store: RollupStore, batch: DataFrame, batc
     try:
         parked = batch.where(F.col("kind") == "vehicle").select("station_id", "vehicle_type_id", "ingestion_time")
         listed = batch.where(F.col("kind") == "station").select("station_id", "ingestion_time")
-        before = store.seen(store.stations, "station_id string, ingestion_time timestamp")
-        new_ids = listed.select("station_id").distinct().subtract(before.select("station_id").distinct())
+        before = store.seen(store.stations, "station_id string")
+        new_ids = listed.select("station_id").distinct().subtract(before).persist()
         has_new_station = new_ids.limit(1).count() > 0
-        write_batch(parked, store.capacity, batch_id)
-        write_batch(listed, store.stations, batch_id)
+        write_batch(parked.withColumn("ingestion_date", F.to_date("ingestion_time")), store.capacity, batch_id,
+                    ["ingestion_date"])
+        write_batch(new_ids, store.stations, batch_id)
+        new_ids.unpersist()
 
         previous = store.bounds.latest(before=batch_id)
         old = previous.first() if previous is not None else None
