@@ -96,7 +96,8 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = DAMPING, to
               .unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"),
                                         F.lit(0.0).alias("p"))))
     share = _checkpointed(spark, shares.repartition("dst"))
-    x = _checkpointed(spark, nodes.withColumn("x", F.lit(1.0)))
+    # Start from the fixed point's mean, 1 / (1 - d), so only the deviation from uniform remains.
+    x = _checkpointed(spark, nodes.withColumn("x", F.lit(1.0 / (1.0 - damping))))
     done = 0
     while done < max_rounds:
         previous = x

@@ -55,3 +55,17 @@ SELECT CAST(received_at AS DATE) AS day, coalesce({_LOAD}, 'failed') AS load, co
 FROM (SELECT received_at, CASE WHEN json_valid(payload) THEN payload END AS payload FROM etl_requests)
 GROUP BY ALL
 """
+
+
+def calls_with_polls(requests: DataFrame, polls: DataFrame) -> DataFrame:
+    """Accepted calls paired with the polls landed in the same minute as the call.
+
+    The entry point fetches once per call and stamps the call's clock
+    truncated to the minute; the polls landed in that minute are what the
+    call's load reads.
+    """
+    runs = accepted_runs(requests).select("request_id", "load", "run_time")
+    landed = polls.withColumn("run_time", F.date_trunc("minute", "fetched_at"))
+    return runs.join(landed, "run_time")
+
+

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockwatch.operators import loads
 from dockwatch.operators import snapshots as ops
@@ -86,3 +87,19 @@ def etl_capacity(spark: SparkSession, base_dir: str, table_path: str | None = No
                  rejects_path: str | None = None) -> DataFrame:
     """Load every landed poll into a capacity table; returns the table's rows."""
     return _etl(spark, base_dir, "capacity", table_path, rejects_path)
+
+
+def run_entry_calls(spark: SparkSession, requests: DataFrame, polls: DataFrame, stations_path: str,
+                    capacity_path: str, rejects_path: str) -> None:
+    """Run the load each accepted call asks for over the polls landed in the call's minute.
+
+    Calls whose body is not a JSON object load nothing. A poll read by both a
+    stations call and a capacity call is loaded once into each table.
+    """
+    from dockwatch.operators.requests import calls_with_polls
+
+    paired = calls_with_polls(requests, polls)
+    for mode, path in (("stations", stations_path), ("capacity", capacity_path)):
+        chosen = (paired.where(F.col("load") == mode).select("url", "status", "body", "fetched_at")
+                  .dropDuplicates(["url", "fetched_at"]))
+        run_load(chosen, mode, path, f"{rejects_path}/{mode}")
