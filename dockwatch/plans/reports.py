@@ -56,8 +56,17 @@ def feed_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
     return feeds.feed_freshness(_t(spark, base_dir, "feeds"), _t(spark, base_dir, "feed_polls"))
 
 
-def etl_entry(spark: SparkSession, base_dir: str) -> DataFrame:
-    return requests.etl_entry(_t(spark, base_dir, "etl_requests"))
+def etl_entry(spark: SparkSession, base_dir: str, stations_path: str | None = None,
+              capacity_path: str | None = None) -> DataFrame:
+    """Decide each call's load, run the chosen loads over the polls of the calls' minutes, return the decisions."""
+    from dockwatch.plans.snapshots import run_entry_calls
+    from dockwatch.session import scratch_path
+
+    calls = _t(spark, base_dir, "etl_requests")
+    run_entry_calls(spark, calls, _t(spark, base_dir, "feed_polls"),
+                    stations_path or scratch_path(spark, "entry_stations"),
+                    capacity_path or scratch_path(spark, "entry_capacity"), scratch_path(spark, "entry_rejected"))
+    return requests.etl_entry(calls)
 
 
 def request_mix(spark: SparkSession, base_dir: str) -> DataFrame:
