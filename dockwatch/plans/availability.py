@@ -39,6 +39,12 @@ def availability_rollup(spark: SparkSession, base_dir: str, as_of: datetime | No
     return result
 
 
+def time_slots(spark: SparkSession, base_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """The run's twelve marks; by default for the run at the latest capacity load."""
+    capacity = read_table(spark, base_dir, "capacity")
+    return av.time_slots(spark, as_of or latest_run(capacity))
+
+
 def station_time_grid(spark: SparkSession, base_dir: str, as_of: datetime | None = None) -> DataFrame:
     stations, capacity = _base(spark, base_dir)
     return av.run_grid(stations, as_of or latest_run(capacity))

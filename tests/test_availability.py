@@ -17,6 +17,7 @@ def ts(text):
 @pytest.mark.parametrize("job,sql,ordered", [
     (jobs.availability_rollup, av.AVAILABILITY_ROLLUP_SQL, False),
     (jobs.station_time_grid, av.STATION_TIME_GRID_SQL, False),
+    (jobs.time_slots, av.TIME_SLOTS_SQL, True),
     (jobs.distinct_stations, av.DISTINCT_STATIONS_SQL, False),
     (jobs.count_mechanic, av.COUNT_MECHANIC_SQL, False),
     (jobs.count_electric, av.COUNT_ELECTRIC_SQL, False),
