@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwatch.functions.timekeys import (MARK_STEP_MINUTES, floor_to_mark, from_micros, is_aligned,
@@ -93,15 +93,11 @@ def unknown_station_vehicles(stations: DataFrame, capacity: DataFrame) -> DataFr
 
 def vehicle_double_parked(capacity: DataFrame) -> DataFrame:
     """Vehicles reported at two or more stations in the same load."""
-    from dockwatch.operators.vehicles import sightings
+    from dockwatch.operators.vehicles import stations_per_load
 
-    per_load = Window.partitionBy("vehicle_id", "ingestion_time")
-    twice = (sightings(capacity).withColumn("station_count", F.count(F.lit(1)).over(per_load))
-             .where(F.col("station_count") >= 2))
-    return (twice.groupBy("vehicle_id", "ingestion_time")
-            .agg(F.sort_array(F.collect_list("station_id")).alias("stations"))
+    return (stations_per_load(capacity).where(F.size("stations") >= 2)
             .select("vehicle_id", "ingestion_time", F.size("stations").cast("bigint").alias("station_count"),
-                    "stations"))
+                    F.sort_array("stations").alias("stations")))
 
 
 def vehicle_type_mix(capacity: DataFrame) -> DataFrame:
