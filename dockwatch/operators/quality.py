@@ -7,13 +7,10 @@ share of the rows never lands whole in one task.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwatch.functions.timekeys import (MARK_STEP_MINUTES, floor_to_mark, from_micros, is_aligned,
-                                          to_micros)
+from dockwatch.functions.timekeys import MARK_STEP_MINUTES, floor_to_mark, is_aligned
 from dockwatch.operators.availability import ELECTRIC_TYPE, MECHANIC_TYPE
 from dockwatch.schemas import CAPACITY, STATIONS, column_names, type_name
 
