@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dockwatch.operators.availability import ELECTRIC_TYPE, MECHANIC_TYPE
 from dockwatch.operators.stations import ATTRIBUTES, TIE_ORDER
-from dockwatch.session import exists
+from dockwatch.session import exists, remove_own_folder
 from dockwatch.streaming.common import read_batches, start, write_batch
 
 WINDOW = "5 minutes"
@@ -47,7 +47,14 @@ def read_windowed_counts(spark: SparkSession, partials_path: str) -> DataFrame:
 
 
 class VersionedTable:
-    """A small table rewritten whole per micro-batch, one folder per batch id."""
+    """A small table rewritten whole per micro-batch, one folder per batch id.
+
+    A replayed batch rewrites its own version from the one before it. Versions
+    this object wrote and that two newer versions have superseded are
+    removed, so the folder count stays bounded while a stream runs.
+    """
+
+    KEEP = 2
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
@@ -69,7 +76,11 @@ class VersionedTable:
 
     def write(self, rows: DataFrame, version: int) -> None:
         rows.write.mode("overwrite").parquet(self._path(version))
-        self._written.append(int(version))
+        if int(version) not in self._written:
+            self._written.append(int(version))
+        self._written.sort()
+        while len(self._written) > self.KEEP:
+            remove_own_folder(self.spark, self._path(self._written.pop(0)))
 
 
 def latest_loads(batch: DataFrame) -> DataFrame:

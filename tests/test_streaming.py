@@ -99,3 +99,5 @@ def test_current_stations_ignore_late_older_loads(spark, fresh_dir):
     stream = table_stream(spark, src, "stations", STATIONS, max_files_per_trigger=1)
     serving.start_versioned(stream, table, serving.merge_current, os.path.join(fresh_dir, "ck")).awaitTermination()
     assert_same_rows(spark_rows(table.latest()), duck_rows(base, st.STATION_CURRENT_SQL))
+    versions = [d for d in os.listdir(os.path.join(fresh_dir, "serving")) if d.startswith("version=")]
+    assert len(versions) == serving.VersionedTable.KEEP
