@@ -88,3 +88,8 @@ def test_reversed_range_is_an_error(spark):
     stations, capacity = _golden(spark)
     with pytest.raises(ValueError):
         av.availability_backfill(stations, capacity, ts("2024-12-01T10:00"), ts("2024-12-01T09:00"))
+
+
+def test_series_filter_reaches_both_scans(spark):
+    plan = jobs.station_series(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("EqualTo(station_id,10)") == 2
