@@ -59,21 +59,30 @@ def run_hour_key(run_hour: F.Column) -> F.Column:
     return F.date_format(run_hour, "yyyyMMdd'T'HH")
 
 
+def _by_run_hour(rows: DataFrame) -> DataFrame:
+    """Key rows by run hour and gather each hour in one task, so each hour is written as one file.
+
+    A run hour holds twelve rows per station, a bounded amount whatever the
+    size of the fact table.
+    """
+    keyed = rows.withColumn(RUN_HOUR_PARTITION, run_hour_key(F.col("run_hour")))
+    return keyed.repartition(RUN_HOUR_PARTITION)
+
+
 def replace_run_hours(rows: DataFrame, path: str) -> None:
     """Write availability rows, replacing the stored rows of every run hour they carry.
 
     Dynamic partition overwrite touches only the run hours present in ``rows``,
     so rerunning an hour replaces it and leaves every other hour alone.
     """
-    keyed = rows.withColumn(RUN_HOUR_PARTITION, run_hour_key(F.col("run_hour")))
+    keyed = _by_run_hour(rows)
     (keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(RUN_HOUR_PARTITION).parquet(path))
 
 
 def append_run_hours(rows: DataFrame, path: str) -> None:
     """Append availability rows by run hour, as the original job did: reruns add rows."""
-    keyed = rows.withColumn(RUN_HOUR_PARTITION, run_hour_key(F.col("run_hour")))
-    keyed.write.mode("append").partitionBy(RUN_HOUR_PARTITION).parquet(path)
+    _by_run_hour(rows).write.mode("append").partitionBy(RUN_HOUR_PARTITION).parquet(path)
 
 
 def read_availability(spark: SparkSession, path: str) -> DataFrame:
