@@ -89,12 +89,22 @@ def unknown_station_vehicles(stations: DataFrame, capacity: DataFrame) -> DataFr
 
 
 def vehicle_double_parked(capacity: DataFrame) -> DataFrame:
-    """Vehicles reported at two or more stations in the same load."""
-    from dockwatch.operators.vehicles import stations_per_load
+    """Vehicles reported at two or more stations in the same load.
 
-    return (stations_per_load(capacity).where(F.size("stations") >= 2)
+    The (vehicle, load) pairs with differing stations are found with a
+    fixed-size aggregate; only the rows of those few pairs are then gathered
+    into sorted station lists.
+    """
+    from dockwatch.operators.vehicles import station_range_per_load
+
+    twice = (station_range_per_load(capacity).where(F.col("lo") != F.col("hi"))
+             .select("vehicle_id", "ingestion_time"))
+    rows = (capacity.where(F.col("station_id").isNotNull())
+            .join(twice, ["vehicle_id", "ingestion_time"], "left_semi"))
+    return (rows.groupBy("vehicle_id", "ingestion_time")
+            .agg(F.sort_array(F.collect_set("station_id")).alias("stations"))
             .select("vehicle_id", "ingestion_time", F.size("stations").cast("bigint").alias("station_count"),
-                    F.sort_array("stations").alias("stations")))
+                    "stations"))
 
 
 def vehicle_type_mix(capacity: DataFrame) -> DataFrame:

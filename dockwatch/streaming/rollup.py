@@ -28,7 +28,7 @@ from dockwatch.functions.timekeys import (from_micros, is_aligned, mark_sequence
 from dockwatch.operators.availability import fill_counts, mark_counts
 from dockwatch.session import exists
 from dockwatch.sinks.tables import read_availability, replace_run_hours
-from dockwatch.streaming.common import read_batches, start, write_batch
+from dockwatch.streaming.common import BATCH_COLUMN, read_batches, start, write_batch
 from dockwatch.streaming.serving import VersionedTable
 
 HOUR = timedelta(hours=1)
@@ -60,10 +60,14 @@ class RollupStore:
         self.table = f"{self.root}/availability"
         self.bounds = VersionedTable(spark, f"{self.root}/bounds")
 
-    def seen(self, path: str, schema: str) -> DataFrame:
+    def seen(self, path: str, schema: str, before_batch: int | None = None) -> DataFrame:
+        """Stored rows, optionally only those of micro-batches before ``before_batch``."""
         if not exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
-        return read_batches(self.spark, path)
+        if before_batch is None:
+            return read_batches(self.spark, path)
+        stored = self.spark.read.parquet(path)
+        return stored.where(F.col(BATCH_COLUMN) < F.lit(int(before_batch))).drop(BATCH_COLUMN)
 
 
 def _hours(start: datetime, stop: datetime) -> list[datetime]:
@@ -101,7 +105,8 @@ def rollup_batch(spark: SparkSession, store: RollupStore, batch: DataFrame, batc
     try:
         parked = batch.where(F.col("kind") == "vehicle").select("station_id", "vehicle_type_id", "ingestion_time")
         listed = batch.where(F.col("kind") == "station").select("station_id", "ingestion_time")
-        before = store.seen(store.stations, "station_id string")
+        # Ids stored by earlier batches only: a replay of this batch must find the same new ids.
+        before = store.seen(store.stations, "station_id string", before_batch=batch_id)
         new_ids = listed.select("station_id").distinct().subtract(before).persist()
         has_new_station = new_ids.limit(1).count() > 0
         write_batch(parked.withColumn("ingestion_date", F.to_date("ingestion_time")), store.capacity, batch_id,

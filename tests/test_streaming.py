@@ -87,7 +87,13 @@ def test_rollup_stream_repairs_late_hours(spark, fresh_dir):
     run()
     _show(late[2:])
     run()
-    assert_same_rows(spark_rows(rollup.read_rollup(spark, root)), duck_rows(base, jobs.STREAM_ROLLUP_SQL))
+    expected = duck_rows(base, jobs.STREAM_ROLLUP_SQL)
+    assert_same_rows(spark_rows(rollup.read_rollup(spark, root)), expected)
+    # Replaying the first batch (stations listed for the first time) leaves the table as it was.
+    events = rollup.rollup_events(spark.read.parquet(os.path.join(src, "stations-000.parquet")),
+                                  spark.read.parquet(late[0]))
+    rollup.rollup_batch(spark, rollup.RollupStore(spark, root), events, 0)
+    assert_same_rows(spark_rows(rollup.read_rollup(spark, root)), expected)
 
 
 def test_current_stations_ignore_late_older_loads(spark, fresh_dir):
