@@ -42,6 +42,13 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def ensure_utc(spark: SparkSession) -> SparkSession:
+    """Pin the session clock to UTC: load times, dates and hours are all UTC in these tables."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return spark
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

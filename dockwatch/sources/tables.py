@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dockwatch.schemas import TABLE_SCHEMAS
+from dockwatch.session import ensure_utc
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -13,7 +14,12 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one table; the declared schema is applied so that types never drift."""
+    """Read one table; the declared schema is applied so that types never drift.
+
+    The session clock is pinned to UTC first, since every date, hour and mark
+    derived from these tables is a UTC one.
+    """
+    ensure_utc(spark)
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
