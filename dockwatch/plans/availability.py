@@ -25,14 +25,18 @@ def _base(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def availability_rollup(spark: SparkSession, base_dir: str, as_of: datetime | None = None,
-                        table_path: str | None = None) -> DataFrame:
+                        table_path: str | None = None, station_ids_path: str | None = None) -> DataFrame:
     """Run the availability rollup for ``as_of`` and append it to the availability table.
 
-    Returns the run's rows ordered by station, newest mark first.
+    ``station_ids_path`` may name a Parquet table holding each loaded station id
+    once (such as the current-stations table), which spares the hourly run a
+    pass over the whole stations history. Returns the run's rows ordered by
+    station, newest mark first.
     """
     stations, capacity = _base(spark, base_dir)
     as_of = as_of or latest_run(capacity)
-    result = av.availability_rollup(stations, capacity, as_of)
+    ids = spark.read.parquet(station_ids_path).select("station_id") if station_ids_path else None
+    result = av.availability_rollup(stations, capacity, as_of, station_ids=ids)
     _, hour = run_bounds(as_of)
     append_run_hours(result.withColumn("run_hour", F.lit(hour)),
                      table_path or scratch_path(spark, "stations_capacity_aggregated"))

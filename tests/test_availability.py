@@ -93,3 +93,16 @@ def test_reversed_range_is_an_error(spark):
 def test_series_filter_reaches_both_scans(spark):
     plan = jobs.station_series(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("EqualTo(station_id,10)") == 2
+
+
+def test_rollup_from_maintained_station_ids_matches(spark):
+    from dockwatch.operators.stations import station_current
+    base = data_dir("odd")
+    stations = spark.read.parquet(f"{base}/stations.parquet")
+    capacity = spark.read.parquet(f"{base}/capacity.parquet")
+    as_of = ts("2026-05-05T09:30")
+    ids = station_current(stations).select("station_id")
+    if stations.where(F.col("station_id").isNull()).limit(1).count():
+        ids = ids.unionByName(spark.createDataFrame([(None,)], "station_id string"))
+    assert_same_rows(spark_rows(av.availability_rollup(stations, capacity, as_of, station_ids=ids)),
+                     spark_rows(av.availability_rollup(stations, capacity, as_of)), ordered=True)
