@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
@@ -10,16 +10,18 @@ from dockwatch.functions.timekeys import time_bounds, truncate_hour
 
 
 def latest_run(capacity: DataFrame) -> datetime:
-    """The clock of a run over the latest capacity load: its last load time."""
+    """The clock of a run over the latest capacity load: its last load time.
+
+    With no load stored yet, the run is the current UTC clock, read once.
+    """
     _, hi = time_bounds(capacity)
-    if hi is None:
-        raise ValueError("the capacity table is empty; give the run time explicitly")
-    return hi
+    return hi if hi is not None else datetime.now(timezone.utc)
 
 
 def run_hour_span(capacity: DataFrame) -> tuple[datetime, datetime]:
-    """First and last run hour the capacity table spans."""
+    """First and last run hour the capacity table spans (the current hour when it is empty)."""
     lo, hi = time_bounds(capacity)
     if lo is None:
-        raise ValueError("the capacity table is empty; give the hours explicitly")
+        now = truncate_hour(datetime.now(timezone.utc))
+        return now, now
     return truncate_hour(lo), truncate_hour(hi)

@@ -106,3 +106,14 @@ def test_rollup_from_maintained_station_ids_matches(spark):
         ids = ids.unionByName(spark.createDataFrame([(None,)], "station_id string"))
     assert_same_rows(spark_rows(av.availability_rollup(stations, capacity, as_of, station_ids=ids)),
                      spark_rows(av.availability_rollup(stations, capacity, as_of)), ordered=True)
+
+
+def test_empty_capacity_gives_zero_rows_for_every_station(spark, tmp_path):
+    base = data_dir("sf0.001")
+    stations = spark.read.parquet(f"{base}/stations.parquet")
+    folder = str(tmp_path)
+    stations.write.parquet(f"{folder}/stations.parquet")
+    spark.read.parquet(f"{base}/capacity.parquet").limit(0).write.parquet(f"{folder}/capacity.parquet")
+    out = jobs.availability_rollup(spark, folder, table_path=f"{folder}/agg").collect()
+    assert len(out) == 12 * stations.select("station_id").distinct().count()
+    assert all(r.nb_bikes_available == 0 for r in out)
