@@ -74,6 +74,13 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(self._path(newest))
 
+    def next_version(self) -> int:
+        """One past the newest stored version (0 for a new table), for writers outside a stream."""
+        if not exists(self.spark, self.root):
+            return 0
+        newest = self.spark.read.parquet(self.root).agg(F.max(VERSION_COLUMN)).first()[0]
+        return 0 if newest is None else int(newest) + 1
+
     def write(self, rows: DataFrame, version: int) -> None:
         rows.write.mode("overwrite").parquet(self._path(version))
         if int(version) not in self._written:

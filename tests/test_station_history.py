@@ -32,3 +32,19 @@ def test_changes_skip_ambiguous_loads_and_compare_nulls(spark):
                  for r in st.station_changes(spark.createDataFrame(rows, STATIONS)).collect())
     assert got == [(8, 7, "address", None, "Main St"), (10, 8, "address", "Main St", None),
                    (10, 8, "capacity", "10", "12"), (10, 8, "name", "One", "Two")]
+
+
+def test_current_table_upserts(spark, tmp_path):
+    from dockwatch.plans.history import station_current
+    from dockwatch.streaming.serving import VersionedTable
+    early, late = tmp_path / "early", tmp_path / "late"
+    spark.createDataFrame([row("a", 9, "New", 10), row("b", 9, "B", 5)], STATIONS).write.parquet(
+        str(late / "stations.parquet"))
+    spark.createDataFrame([row("a", 7, "Old", 8), row("c", 7, "C", 3)], STATIONS).write.parquet(
+        str(early / "stations.parquet"))
+    path = str(tmp_path / "current")
+    station_current(spark, str(late), path)
+    got = {r.station_id: r for r in station_current(spark, str(early), path).collect()}
+    assert sorted(got) == ["a", "b", "c"]
+    assert got["a"].name == "New" and got["a"].first_seen.hour == 7 and got["a"].last_seen.hour == 9
+    assert VersionedTable(spark, path).next_version() == 2
