@@ -102,3 +102,20 @@ def test_fetch_reads_local_feeds(spark, fresh_dir):
     assert set(got) == {1, 2}
     assert got[1].status == 200 and got[1].body == body and got[1].error is None
     assert got[2].status is None and got[2].error
+
+
+def test_feed_fetch_job_lands_answers_once(spark, fresh_dir):
+    body = '{"stations": [{"id": 1, "vehicles": []}]}'
+    feed = os.path.join(fresh_dir, "feed.json")
+    with open(feed, "w") as handle:
+        handle.write(body)
+    tables = os.path.join(fresh_dir, "tables")
+    spark.createDataFrame(
+        [(1, f"file://{feed}", "1", "A", True, datetime(2026, 1, 1, tzinfo=timezone.utc)),
+         (2, f"file://{feed}", "2", "B", False, datetime(2026, 1, 1, tzinfo=timezone.utc))],
+        "feed_id bigint, url string, network_id string, network_name string, active boolean, added_at timestamp",
+    ).write.parquet(os.path.join(tables, "feeds.parquet"))
+    landed = jobs.feed_fetch(spark, tables, landing=os.path.join(fresh_dir, "landing"))
+    rows = landed.collect()
+    assert [(r.feed_id, r.status, r.body) for r in rows] == [(1, 200, body)]
+    assert landed.collect()[0].fetched_at == rows[0].fetched_at  # read back, not fetched again
