@@ -38,16 +38,21 @@ def stored_sql(name: str) -> str:
 
 
 def sql_to_table(spark: SparkSession, sql_text: str, tables: dict[str, DataFrame], destination: str,
-                 args: dict | None = None) -> DataFrame:
+                 args: dict | None = None, catalog_table: bool = False) -> DataFrame:
     """Run parameterised Spark SQL over named tables and append the result to ``destination``.
 
     Tables are visible to the text under their names; parameters are bound by
-    name (``:as_of``), never pasted into the text. Returns the rows appended.
+    name (``:as_of``), never pasted into the text. ``destination`` is a folder,
+    or, with ``catalog_table``, the name of a table in the session's
+    (persistent) catalog. Returns the rows appended.
     """
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     result = spark.sql(sql_text, args=args or {})
-    result.write.mode("append").parquet(destination)
+    if catalog_table:
+        result.write.mode("append").saveAsTable(destination)
+    else:
+        result.write.mode("append").parquet(destination)
     return result
 
 
