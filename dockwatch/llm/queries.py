@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwatch.llm import byte_pairs, packing, token_files
+from dockwatch.llm import byte_pairs, near_copies, packing, repeated_lines, shards, token_files
 from dockwatch.session import scratch_path
 
 PACKED_TOKENS = 4096
+SHINGLE_WORDS = 3
+NEAR_BITS = 2
+SHARDS = 24
 
 
 def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -34,6 +37,17 @@ def stored(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def near_copy_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the smallest id among its near copies and theirs."""
+    return group_near_copies(spark, read_documents(spark, base_dir)).select(
+        "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def group_near_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    coded = stored(spark, near_copies.fingerprints(docs, SHINGLE_WORDS), "fingerprints")
+    return near_copies.near_copy_groups(spark, coded, NEAR_BITS)
+
+
 def byte_pair_round_trip(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with ranked byte pairs, decode the ids and give checksums of both."""
     ranks = byte_pairs.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
@@ -61,3 +75,21 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | No
     pieces = packing.token_pieces(docs, tokenizer_definition("word_bpe_49k.json", tokenizer_dir), end_id=1,
                                   capacity=PACKED_TOKENS, with_ids=False)
     return packing.pack_pieces(spark, stored(spark, pieces, "token-pieces"), PACKED_TOKENS)
+
+
+def shared_lines_dropped(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drop lines that many documents share and tell what each document lost."""
+    kept = repeated_lines.drop_shared_lines(read_documents(spark, base_dir))
+    return kept.select("doc_id", "n_lines", "n_dropped",
+                       F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+
+
+def even_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deal all documents into shards of nearly equal size through a stored map of virtual slots."""
+    records = stored(spark, shards.slot_records(read_documents(spark, base_dir)), "slot-records")
+    totals = {r["virtual_slot"]: r["bytes"] for r in shards.slot_totals(records).collect()}
+    maps = scratch_path(spark, "slot-map")
+    shards.write_slot_map(spark, maps, 0, shards.assign_slots(totals, SHARDS))
+    return shards.place_records(records, shards.read_slot_map(spark, maps, 0)).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
