@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwatch.llm import byte_pairs, near_copies, packing, repeated_lines, shards, token_files
+from dockwatch.llm import (anchors, byte_pairs, near_copies, packing, quality, repeated_lines, secrets, shards,
+                           token_files)
 from dockwatch.session import scratch_path
 
 PACKED_TOKENS = 4096
@@ -48,6 +49,11 @@ def group_near_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
     return near_copies.near_copy_groups(spark, coded, NEAR_BITS)
 
 
+def edit_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprint every document and an edited form of it, and compare it with that and with the next."""
+    return anchors.edited_pairs(spark, read_documents(spark, base_dir))
+
+
 def byte_pair_round_trip(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with ranked byte pairs, decode the ids and give checksums of both."""
     ranks = byte_pairs.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
@@ -84,6 +90,28 @@ def shared_lines_dropped(spark: SparkSession, base_dir: str) -> DataFrame:
                        F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
 
 
+def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Find secrets in every document: counts and a checksum of the basic kinds, and all spans."""
+    found = secrets.find_secrets(read_documents(spark, base_dir).select("doc_id", "text"))
+    base = F.filter("secrets", lambda s: s["kind"].isin(*secrets.BASE_KINDS))
+    counts = [F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in secrets.BASE_KINDS]
+    return found.select("doc_id", *counts, F.sha2(secrets.spell_spans(base).cast("binary"), 256).alias("base_sha256"),
+                        secrets.spell_spans(F.col("secrets")).alias("spans"))
+
+
+def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Measure every document and judge it by fixed limits and rules learned from labelled documents."""
+    return judge_documents(spark, read_documents(spark, base_dir), base_dir).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def judge_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    labels = spark.read.parquet(f"{base_dir}/labels.parquet")
+    measured = stored(spark, quality.labelled_statistics(docs, labels), "labelled-statistics")
+    return quality.judge_documents(docs, quality.learn_rules(measured))
+
+
 def even_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deal all documents into shards of nearly equal size through a stored map of virtual slots."""
     records = stored(spark, shards.slot_records(read_documents(spark, base_dir)), "slot-records")
