@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwatch.llm import (anchors, byte_pairs, near_copies, packing, quality, repeated_lines, secrets, shards,
-                           token_files)
+from dockwatch.llm import (anchors, byte_pairs, near_copies, packing, quality, repeated_lines, repeated_passages, secrets,
+                           shards, token_files)
 from dockwatch.session import scratch_path
 
 PACKED_TOKENS = 4096
@@ -83,6 +83,12 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | No
     return packing.pack_pieces(spark, stored(spark, pieces, "token-pieces"), PACKED_TOKENS)
 
 
+def repeated_passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Remove every passage of 200 bytes that occurs twice and tell what each document lost."""
+    kept = repeated_passages.remove_repeated_passages(read_documents(spark, base_dir), 200)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def shared_lines_dropped(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drop lines that many documents share and tell what each document lost."""
     kept = repeated_lines.drop_shared_lines(read_documents(spark, base_dir))
