@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dockwatch.llm import (anchors, byte_pairs, near_copies, packing, quality, repeated_lines, repeated_passages, secrets,
                            shards, token_files)
+from dockwatch.llm.storage import stored
 from dockwatch.session import scratch_path
 
 PACKED_TOKENS = 4096
@@ -31,13 +32,6 @@ def tokenizer_definition(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
-def stored(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
-    """``rows`` written to the shared scratch folder and read back, so that no later step repeats them."""
-    path = scratch_path(spark, name)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def near_copy_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest id among its near copies and theirs."""
     return group_near_copies(spark, read_documents(spark, base_dir)).select(

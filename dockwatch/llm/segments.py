@@ -17,15 +17,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# A space and the character after it, unless that is white space in Unicode's sense.
-WORD_START = (r" ([^\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}"
-              r"\x{3000}\x{1c}-\x{1f}])")
+# White space in Unicode's sense, and the separators that some libraries count as such.
+WHITE_SPACE = (r"\t-\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}"
+               r"\x{3000}")
 # A letter and a mark that ends a word. The letters are those no Unicode version treats otherwise.
 LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
 WORD_END = f"([{LATIN}])([.,;:!?])"
 LINE_START = f"\n([{LATIN}])"
 PLAIN_WORD = re.compile(f" ?[{LATIN}]+")
-SLICE_BYTES = 32 << 20
+SLICE_BYTES = 12 << 20
 
 
 def byte_slices(batches: Iterable[pa.RecordBatch], column: str,
@@ -37,6 +37,7 @@ def byte_slices(batches: Iterable[pa.RecordBatch], column: str,
         starts = np.flatnonzero(np.diff(part, prepend=-1))
         for lo, hi in zip(starts, np.append(starts[1:], len(part))):
             yield batch.slice(lo, hi - lo)
+            pa.default_memory_pool().release_unused()
 
 
 def unused_character(texts: pa.Array) -> str:
@@ -49,7 +50,10 @@ def cut_segments(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
     """Offsets of each text's segments, and all segments as a dictionary array."""
     texts = pc.fill_null(texts.cast(pa.string()), "")
     mark = unused_character(texts)
-    marked = pc.replace_substring_regex(texts, WORD_START, mark + r" \1")
+    marked = pc.replace_substring(texts, " ", mark + " ")
+    inner = f"{mark} ([{mark}{WHITE_SPACE}])"  # a space before more white space starts no word
+    while pc.any(pc.match_substring_regex(marked, inner)).as_py():
+        marked = pc.replace_substring_regex(marked, inner, r" \1")
     marked = pc.replace_substring_regex(marked, WORD_END, r"\1" + mark + r"\2")
     marked = pc.replace_substring_regex(marked, LINE_START, f"{mark}\n{mark}" + r"\1")
     lists = pc.split_pattern(marked, mark)
@@ -99,12 +103,17 @@ def tokenizer_encoder(definition: str) -> Callable[[list[str]], list[list[int]]]
              for c in map(chr, range(256)) if PLAIN_WORD.fullmatch(c)}
     table[ord(" ")] = "" if spaceless else letters[ord(" ")]
 
+    seen: dict[str, list[int]] = {}
+
     def encode(strings: list[str]) -> list[list[int]]:
-        known = [[t.id for t in merges.tokenize(x.translate(table))] if PLAIN_WORD.fullmatch(x) else None
+        nonlocal seen
+        known = [seen.get(x) or ([t.id for t in merges.tokenize(x.translate(table))] if PLAIN_WORD.fullmatch(x) else None)
                  for x in strings]
         others = iter(tokenizer.encode_batch_fast([x for x, ids in zip(strings, known) if ids is None],
                                                   add_special_tokens=False))
-        return [next(others).ids if ids is None else ids for ids in known]
+        known = [next(others).ids if ids is None else ids for ids in known]
+        seen = dict(zip(strings, known))  # of the last batch only, so that memory stays bounded
+        return known
 
     return encode
 
