@@ -2,10 +2,11 @@
 
 A passage of ``span`` bytes counts as repeated if it also starts anywhere else. Its place in a
 suffix array would show that, but few suffixes are worth sorting. Every passage has an anchor that its
-own bytes decide: the 64 bytes inside it with the smallest hash. Only passages whose anchor occurs
-twice can repeat, and those with the same anchor meet in one task. There the texts after the anchors,
-and those before them read backwards, are sorted deep-shallow: by their first bytes, and then each group
-that still ties by a blind trie. Both orders tell which passages are equal.
+own bytes decide: the 32 bytes inside it with the smallest hash. Only passages whose anchor occurs
+twice can repeat. If all that surrounds an anchor has one checksum wherever it occurs, all of its
+passages repeat. Otherwise those with the same anchor meet in one task. There the texts after the
+anchors, and those before them read backwards, are sorted deep-shallow: by their first bytes, and then
+each group that still ties by a blind trie. Both orders tell which passages are equal.
 
 Where an anchor is so common that its passages would crowd one task, they are counted by checksum
 instead, which Spark adds up before and after the shuffle.
@@ -22,8 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockwatch.llm.segments import byte_slices
+from dockwatch.llm.storage import stored
 
-ANCHOR = 64
+ANCHOR = 32
 SHALLOW_BYTES = 16
 # Passages around one anchor that are still sorted in one task, and rows that a task sorts at once.
 GROUP_ROWS = 20_000
@@ -33,7 +35,7 @@ SLICE_BYTES = 8 << 20
 
 
 def anchor_hashes(data: np.ndarray) -> np.ndarray:
-    """Hash of the 64 bytes from each place on, built from those of 1, 2, 4, ... bytes."""
+    """Hash of the 32 bytes from each place on, built from those of 1, 2, 4, ... bytes."""
     hashes = (data.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
     width = 1
     while width < ANCHOR:
@@ -173,10 +175,10 @@ def remove_repeated_passages(docs: DataFrame, span: int = 200, id_col: str = "do
     Columns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed bytes) and ``kept``
     (binary, as a cut can fall inside a character). All copies of a passage go. Passages never reach
     across documents, may overlap, and are judged on the input. A null text is empty. Rows that
-    repeat an id and text count as so many documents. ``span`` is at least 64 and at most 319.
+    repeat an id and text count as so many documents. ``span`` is at least 32 and at most 287.
     """
     if not ANCHOR <= span <= ANCHOR + 255:
-        raise ValueError("span must be from 64 to 319 bytes")
+        raise ValueError("span must be from 32 to 287 bytes")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("data"))
     texts = texts.select("doc_id", "data", F.xxhash64("doc_id", "data").alias("row"))
     kind = texts.schema["doc_id"].dataType.simpleString()
@@ -186,8 +188,12 @@ def remove_repeated_passages(docs: DataFrame, span: int = 200, id_col: str = "do
             found = []
             for row, data in zip(batch.column("row").to_pylist(), batch.column("data")):
                 key, first, last, place = find_anchors(np.frombuffer(data.as_buffer(), np.uint8), span)
-                found.append((key, np.full(len(key), row), first << 16 | (last - first) << 8 | (place - first)))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["key", "row", "place"])
+                text = memoryview(data.as_buffer())
+                around = np.array([xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(first.tolist(), (last + span).tolist())],
+                                  np.uint64).view(np.int64)
+                found.append((key, around, np.full(len(key), row), first << 16 | (last - first) << 8 | (place - first)))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)],
+                                             ["key", "around", "row", "place"])
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in byte_slices(batches, "data", SLICE_BYTES // 4):
@@ -248,18 +254,25 @@ def remove_repeated_passages(docs: DataFrame, span: int = 200, id_col: str = "do
                 [batch.column("doc_id"), *(pa.array(x, pa.int64()) for x in (sizes, removed, runs)), pa.array(kept, pa.binary())],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    found = texts.select("row", "data").mapInArrow(anchors, "key bigint, row bigint, place bigint")
-    common = found.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    places = found.join(common, "key").groupBy("row").agg(
-        F.collect_set(F.struct("key", "n", "place")).alias("places"))
-    contexts = texts.join(places, "row").select("row", "data", "places").mapInArrow(
-        cut, "key bigint, n bigint, row bigint, first bigint, before bigint, context binary")
-    sorted_rows = contexts.where(F.col("n") <= GROUP_ROWS).repartition("key").sortWithinPartitions("key")
+    def contexts(places: DataFrame) -> DataFrame:
+        by_row = places.groupBy("row").agg(F.collect_set(F.struct("key", "n", "place")).alias("places"))
+        # With all columns of the texts, so that they are shuffled once for this and for the removal.
+        return texts.join(by_row, "row").select("doc_id", "row", "data", "places").mapInArrow(
+            cut, "key bigint, n bigint, row bigint, first bigint, before bigint, context binary")
+
+    found = stored(docs.sparkSession, texts.select("row", "data").mapInArrow(
+        anchors, "key bigint, around bigint, row bigint, place bigint"), "anchors")
+    common = found.groupBy("key").agg(F.count("*").alias("n"), (F.min("around") == F.max("around")).alias("same")).where("n > 1")
+    places = found.drop("around").join(common, "key")
+    first, more = F.shiftright("place", 16), F.shiftright("place", 8).bitwiseAND(F.lit(255))
+    alike = places.where("same").select("row", first.alias("start"), (first + more + span).alias("stop"))
+    sorted_rows = contexts(places.where(~F.col("same") & (F.col("n") <= GROUP_ROWS))).repartition("key").sortWithinPartitions("key")
     ranges = sorted_rows.mapInArrow(compare, "row bigint, start bigint, stop bigint")
-    spelled = contexts.where(F.col("n") > GROUP_ROWS).mapInArrow(spell, "passage binary, row bigint, start bigint")
+    spelled = contexts(places.where(~F.col("same") & (F.col("n") > GROUP_ROWS))).mapInArrow(
+        spell, "passage binary, row bigint, start bigint")
     twice = spelled.groupBy("passage").agg(F.count("*").alias("n")).where("n > 1").select("passage")
     counted = spelled.join(twice, "passage").select("row", "start", (F.col("start") + span).alias("stop"))
-    gone = ranges.union(counted).groupBy("row").agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
+    gone = alike.union(ranges).union(counted).groupBy("row").agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
     return texts.join(gone, "row", "left").select("doc_id", "data", "ranges").mapInArrow(
         remove, f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
