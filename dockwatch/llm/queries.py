@@ -94,7 +94,8 @@ def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Find secrets in every document: counts and a checksum of the basic kinds, and all spans."""
     found = secrets.find_secrets(read_documents(spark, base_dir).select("doc_id", "text"))
     base = F.filter("secrets", lambda s: s["kind"].isin(*secrets.BASE_KINDS))
-    counts = [F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    counts = [(F.size("secrets") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
               for kind in secrets.BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2(secrets.spell_spans(base).cast("binary"), 256).alias("base_sha256"),
                         secrets.spell_spans(F.col("secrets")).alias("spans"))
