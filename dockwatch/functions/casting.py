@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
+# What a number looks like; Spark's casts also take type suffixes such as the d of 97.5d.
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def strict_cast(text: Column, name: str, data_type: T.DataType, time_pattern: str = TIME_PATTERN) -> Column:
@@ -19,6 +21,8 @@ def strict_cast(text: Column, name: str, data_type: T.DataType, time_pattern: st
         return text.alias(name)
     if isinstance(data_type, T.TimestampType):
         parsed = F.try_to_timestamp(text, F.lit(time_pattern))
+    elif isinstance(data_type, T.NumericType):
+        parsed = F.when(text.rlike(NUMBER_PATTERN), text.try_cast(data_type))
     else:
         parsed = text.try_cast(data_type)
     bad = text.isNotNull() & parsed.isNull()

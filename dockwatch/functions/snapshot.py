@@ -28,22 +28,19 @@ _CHECK_STATION = T.StructType([
     T.StructField("state", STATION_RAW["state"].dataType),
     T.StructField("network", STATION_RAW["network"].dataType),
     T.StructField("is_virtual_station", T.BooleanType()),
-    T.StructField("capacity", T.LongType()),
+    T.StructField("capacity", T.DoubleType()),
     T.StructField("vehicles", T.ArrayType(T.StructType([VEHICLE_RAW["type"]]))),
 ])
 SNAPSHOT_FOR_CHECKS = T.StructType([T.StructField("stations", T.ArrayType(_CHECK_STATION))])
 
-PARSE_SCHEMAS = {
-    "stations": SNAPSHOT_FOR_STATIONS,
-    "capacity": SNAPSHOT_FOR_CAPACITY,
-    "counts": SNAPSHOT_FOR_COUNTS,
-    "checks": SNAPSHOT_FOR_CHECKS,
-}
-
-
 def is_json_object(body: Column) -> Column:
-    """True when the text is valid JSON with an object at the top level."""
-    return F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
+    """True when the whole text is one JSON object. Repeated keys are allowed, as JSON does.
+
+    Spark's reader stops at the end of the first value and also takes names in single quotes. As the
+    only element of an array, the text may have nothing after it, and its first name must be quoted.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(body).isNotNull() & alone & body.rlike(r'^\s*\{\s*["}]'), F.lit(False))
 
 
 def parse_stations(body: Column, schema: T.StructType) -> Column:
@@ -104,20 +101,6 @@ def broken_rules(flags: dict, mode: str) -> Column:
     return F.filter(F.array(*[F.when(flags[n](), F.lit(n)) for n in names]), lambda r: r.isNotNull())
 
 
-def valid_for_stations(status: Column, is_object: Column, stations: Column) -> Column:
-    """A stations load accepts the poll: every station has state, network, flag and capacity."""
-    return ((status == GOOD_STATUS) & is_object & stations.isNotNull()
-            & F.forall(stations, lambda s: s["state"].isNotNull() & s["network"].isNotNull()
-                       & s["is_virtual_station"].isNotNull() & s["capacity"].isNotNull()))
-
-
-def valid_for_capacity(status: Column, is_object: Column, stations: Column) -> Column:
-    """A capacity load accepts the poll: every station has vehicles, every vehicle a type."""
-    return ((status == GOOD_STATUS) & is_object & stations.isNotNull()
-            & F.forall(stations, lambda s: s["vehicles"].isNotNull()
-                       & F.forall(s["vehicles"], lambda v: v["type"].isNotNull())))
-
-
 def load_time(fetched_at: Column) -> Column:
     """Load time of a poll: its fetch clock truncated to the minute."""
     return F.date_trunc("minute", fetched_at)
@@ -131,7 +114,7 @@ def station_columns(s: Column) -> list[Column]:
         s["name"].alias("name"), s["address"].alias("address"), s["zip"].alias("zip"),
         s["city"].alias("city"), s["network"]["id"].alias("network_id"),
         s["network"]["name"].alias("network_name"), s["is_virtual_station"].alias("is_virtual_station"),
-        s["capacity"].alias("capacity"),
+        s["capacity"].cast("bigint").alias("capacity"),
     ]
 
 

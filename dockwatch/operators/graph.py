@@ -66,10 +66,6 @@ def station_components(spark: SparkSession, capacity: DataFrame) -> DataFrame:
             .select(F.col("node").alias("station_id"), F.col("label").alias("component_id"), "component_size"))
 
 
-# Rank vectors up to this many nodes are broadcast to the edge partitions each round.
-BROADCAST_NODES = 2_000_000
-
-
 def pagerank(spark: SparkSession, edges: DataFrame, damping: float = DAMPING, tol: float = 1e-9,
              max_rounds: int = 1000, rounds_per_check: int = 10) -> DataFrame:
     """Stationary ranks of a random walk over weighted edges, with restarts and dangling nodes.
@@ -79,7 +75,7 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = DAMPING, to
     proportional to the fixed point of x = 1 + d P'^T x, where P' leaves
     dangling rows empty. Iterating x needs no global sum per round; the ranks
     are x divided by its total, read once at the end. A round is one join of
-    the edge shares with x (x broadcast when the node count allows) and one
+    the edge shares with x (broadcast when Spark finds it small) and one
     aggregate. Rounds run in blocks, each block checkpointed and compared with
     the previous one until the relative L1 change is below ``tol``.
     """
@@ -91,7 +87,7 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = DAMPING, to
     out = edges.groupBy("src").agg(F.sum("moves").alias("out"))
     # Each node also gets a zero-weight self edge so that it appears as a
     # destination; the shares are stored hash-partitioned by destination, so a
-    # round's aggregate needs no shuffle, only the broadcast of x.
+    # round's aggregate needs no shuffle when x is small enough to broadcast.
     shares = (edges.join(out, "src").select("src", "dst", (F.col("moves") / F.col("out")).alias("p"))
               .unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"),
                                         F.lit(0.0).alias("p"))))
@@ -102,8 +98,7 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = DAMPING, to
     while done < max_rounds:
         previous = x
         for _ in range(rounds_per_check):
-            ranks = F.broadcast(x) if n <= BROADCAST_NODES else x
-            x = (share.join(ranks, share.src == ranks.node)
+            x = (share.join(x, share.src == x.node)
                  .groupBy(F.col("dst").alias("node"))
                  .agg((F.lit(1.0) + F.lit(damping) * F.sum(F.col("x") * F.col("p"))).alias("x")))
         x = _checkpointed(spark, x)
@@ -112,6 +107,8 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = DAMPING, to
                   .agg(F.sum(F.abs(F.col("a.x") - F.col("b.x"))).alias("d"), F.sum("a.x").alias("t")).first())
         if change["d"] <= tol * change["t"]:
             break
+    else:
+        raise RuntimeError(f"ranks did not settle in {max_rounds} rounds")
     total = x.agg(F.sum("x")).scalar()
     return x.select("node", (F.col("x") / total).alias("rank"))
 

@@ -98,17 +98,10 @@ STATION_RAW = T.StructType([
     T.StructField("city", T.StringType()),
     T.StructField("network", _TYPED_REF),
     T.StructField("is_virtual_station", T.BooleanType()),
-    T.StructField("capacity", T.LongType()),
+    T.StructField("capacity", T.DoubleType()),  # some feeds send 20.0 for 20
     T.StructField("vehicles", T.ArrayType(VEHICLE_RAW)),
 ])
 
-# The whole snapshot; unknown fields (such as a sponsor object) are ignored.
-SNAPSHOT = T.StructType([
-    T.StructField("stations", T.ArrayType(STATION_RAW)),
-    T.StructField("last_updated", T.LongType()),
-])
-
-
 def _narrow_station(keep: list[str]) -> T.StructType:
     return T.StructType([f for f in STATION_RAW.fields if f.name in keep])
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,7 +60,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not master.split("[")[0] == "local":
         raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="dockwatch-ckpt-")
     spark.sparkContext.setCheckpointDir(root)
@@ -75,32 +74,23 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be handed to Python I/O."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists in the file system that Spark itself would use for it."""
+    files, hadoop_path = _file_system(spark, path)
+    return files.exists(hadoop_path)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, through the Hadoop file system of the session."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def is_folder(spark: SparkSession, path: str) -> bool:
+    files, hadoop_path = _file_system(spark, path)
+    return files.exists(hadoop_path) and files.getFileStatus(hadoop_path).isDirectory()
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this process wrote earlier in the same run (never a caller's path)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
+    files, hadoop_path = _file_system(spark, path)
+    files.delete(hadoop_path, True)

@@ -14,18 +14,13 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one table; the declared schema is applied so that types never drift.
+    """Read one table; its declared columns and types, without those of partition folders.
 
     The session clock is pinned to UTC first, since every date, hour and mark
     derived from these tables is a UTC one.
     """
     ensure_utc(spark)
-    reader = spark.read
-    schema = TABLE_SCHEMAS.get(name)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(base_dir, name))
-
-
-def read_tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, base_dir, n) for n in names]
+    path, schema = table_path(base_dir, name), TABLE_SCHEMAS.get(name)
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())

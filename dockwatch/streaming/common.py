@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from dockwatch.session import is_folder
+from dockwatch.sources.tables import table_path
+
 BATCH_COLUMN = "load_batch"
 
 # Production cadence: one micro-batch per five-minute poll.
@@ -23,11 +26,18 @@ AVAILABLE_NOW = {"availableNow": True}
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """New Parquet files named ``name*.parquet`` in ``folder``, read as a stream in arrival order."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """The table ``name.parquet`` of ``folder`` as a stream of its files, in arrival order.
+
+    A table that is a folder of part files, by date or not, is watched itself, so files that arrive
+    later are read too. A table that is a single file is the only one read of those beside it.
+    """
+    reader = spark.readStream.schema(schema)
+    path = table_path(folder, name)
+    if not is_folder(spark, path):
+        reader, path = reader.option("pathGlobFilter", f"{name}.parquet"), folder
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path).select(*schema.fieldNames())
 
 
 def write_batch(rows: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:

@@ -2,6 +2,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from helpers import assert_same_rows, duck_rows, spark_rows
@@ -27,7 +28,7 @@ def test_stream_equals_batch(spark, job, sql):
 
 
 def _split(source: str, name: str, target: str, parts: int, reverse: bool = False) -> list[str]:
-    """Cut a table into files ``name-NNN.parquet`` in stored order (or reversed, to make loads late)."""
+    """Cut a table into part files of a folder in stored order (or reversed, to make loads late)."""
     table = pq.read_table(os.path.join(source, f"{name}.parquet"))
     step = -(-table.num_rows // parts)
     chunks = [table.slice(i, step) for i in range(0, table.num_rows, step)]
@@ -35,21 +36,26 @@ def _split(source: str, name: str, target: str, parts: int, reverse: bool = Fals
         chunks = chunks[::-1]
     paths = []
     for i, chunk in enumerate(chunks):
-        path = os.path.join(target, f"{name}-{i:03d}.parquet")
+        path = os.path.join(target, f"{name}.parquet", f"part-{i:03d}.parquet")
+        os.makedirs(os.path.dirname(path), exist_ok=True)
         paths.append(path)
         pq.write_table(chunk, path + ".tmp")
         os.rename(path + ".tmp", path)
     return paths
 
 
+def _hidden(path):
+    return os.path.join(os.path.dirname(path), "_" + os.path.basename(path))
+
+
 def _hide(paths):
     for p in paths:
-        os.rename(p, p + ".later")
+        os.rename(p, _hidden(p))
 
 
 def _show(paths):
     for p in paths:
-        os.rename(p + ".later", p)
+        os.rename(_hidden(p), p)
 
 
 def test_load_stream_survives_restart_and_replay(spark, fresh_dir):
@@ -90,7 +96,7 @@ def test_rollup_stream_repairs_late_hours(spark, fresh_dir):
     expected = duck_rows(base, jobs.STREAM_ROLLUP_SQL)
     assert_same_rows(spark_rows(rollup.read_rollup(spark, root)), expected)
     # Replaying the first batch (stations listed for the first time) leaves the table as it was.
-    events = rollup.rollup_events(spark.read.parquet(os.path.join(src, "stations-000.parquet")),
+    events = rollup.rollup_events(spark.read.parquet(os.path.join(src, "stations.parquet", "part-000.parquet")),
                                   spark.read.parquet(late[0]))
     rollup.rollup_batch(spark, rollup.RollupStore(spark, root), events, 0)
     assert_same_rows(spark_rows(rollup.read_rollup(spark, root)), expected)
@@ -107,3 +113,24 @@ def test_current_stations_ignore_late_older_loads(spark, fresh_dir):
     assert_same_rows(spark_rows(table.latest()), duck_rows(base, st.STATION_CURRENT_SQL))
     versions = [d for d in os.listdir(os.path.join(fresh_dir, "serving")) if d.startswith("version=")]
     assert len(versions) == serving.VersionedTable.KEEP
+
+
+@pytest.mark.parametrize("layout", ["file", "parts", "dates"])
+def test_streams_read_tables_however_they_are_stored(spark, fresh_dir, layout):
+    """The same rows from one file, part files or date folders, and none of a table beside it."""
+    rows = spark.read.schema(CAPACITY).parquet(os.path.join(data_dir("sf0.001"), "capacity.parquet"))
+    path = os.path.join(fresh_dir, "capacity.parquet")
+    if layout == "file":
+        pq.write_table(pq.read_table(os.path.join(data_dir("sf0.001"), "capacity.parquet")), path)
+    elif layout == "parts":
+        rows.repartition(3).write.parquet(path)
+    else:
+        rows.withColumn("ingestion_date", F.to_date("ingestion_time")).write.partitionBy("ingestion_date").parquet(path)
+    pq.write_table(pq.read_table(os.path.join(data_dir("odd"), "capacity.parquet")),
+                   os.path.join(fresh_dir, "capacity_old.parquet"))
+    name = f"read_{layout}"
+    query = (table_stream(spark, fresh_dir, "capacity", CAPACITY).writeStream.format("memory").queryName(name)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert spark.table(name).columns == rows.columns
+    assert spark.table(name).exceptAll(rows).isEmpty() and spark.table(name).count() == rows.count()
