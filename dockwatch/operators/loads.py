@@ -10,21 +10,28 @@ look like an empty station.
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockwatch.functions import snapshot as snap
+from dockwatch.functions.timekeys import utc
 from dockwatch.schemas import SNAPSHOT_FOR_CAPACITY, SNAPSHOT_FOR_STATIONS
 
 _SCHEMAS = {"stations": SNAPSHOT_FOR_STATIONS, "capacity": SNAPSHOT_FOR_CAPACITY}
 
 
-def check_polls(polls: DataFrame, mode: str) -> DataFrame:
-    """Parse each landed row once for a load and attach the rules it breaks."""
+def check_polls(polls: DataFrame, mode: str, clock: datetime | None = None) -> DataFrame:
+    """Parse each landed row once for a load and attach the rules it breaks.
+
+    Rows are stamped with the minute of ``clock``, or else of the poll's own fetch time.
+    """
     snap.rules_for(mode)
     parsed = polls.select(
         "url", "fetched_at", "status",
-        snap.load_time(F.col("fetched_at")).alias("ingestion_time"),
+        snap.load_time(F.col("fetched_at") if clock is None else F.lit(utc(clock))).alias("ingestion_time"),
         snap.is_json_object(F.col("body")).alias("is_object"),
         snap.parse_stations(F.col("body"), _SCHEMAS[mode]).alias("stations"))
     flags = snap.rule_flags(F.col("status"), F.col("is_object"), F.col("stations"))
@@ -42,12 +49,26 @@ def accepted_rows(checked: DataFrame, mode: str) -> DataFrame:
     return vehicles.select(*snap.vehicle_columns(F.col("sid"), F.col("v")), "ingestion_time")
 
 
+def loaded_rows(checked: DataFrame, mode: str) -> DataFrame:
+    """Per landed row: how many table rows it gives, none when it breaks a rule."""
+    rows = F.size("stations").cast("bigint") if mode == "stations" else snap.vehicle_total(F.col("stations"))
+    return checked.select("url", "fetched_at", "ingestion_time",
+                          F.when(F.size("reasons") == 0, rows).otherwise(F.lit(0)).cast("bigint").alias("loaded_rows"))
+
+
 def rejected_polls(checked: DataFrame) -> DataFrame:
     """One row per rejected poll and reason."""
     return (checked.where(F.size("reasons") > 0)
             .select("url", "fetched_at", F.explode("reasons").alias("reason")))
 
 
+def rejections(rejected: dict[str, DataFrame]) -> DataFrame:
+    """The lists of rejected polls of several loads as one: a row per load and poll, with all its reasons."""
+    listed = [rows.select(F.lit(load).alias("load"), "url", "fetched_at", "reason") for load, rows in rejected.items()]
+    return (reduce(DataFrame.unionByName, listed).groupBy("load", "url", "fetched_at")
+            .agg(F.sort_array(F.collect_set("reason")).alias("reasons")))
+
+
 def stations_load(polls: DataFrame) -> DataFrame:
     """Station rows of every poll a stations load accepts."""
     return accepted_rows(check_polls(polls, "stations"), "stations")

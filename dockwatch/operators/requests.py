@@ -34,6 +34,17 @@ def accepted_runs(requests: DataFrame) -> DataFrame:
             .withColumn("run_time", F.date_trunc("minute", "received_at")))
 
 
+def polls_to_load(requests: DataFrame, polls: DataFrame, load: str) -> DataFrame:
+    """The polls that the accepted calls of one load read: all those landed in a call's minute.
+
+    Every call runs its load, so a minute with several calls (such as a retried one) gives its polls
+    once for each. Calls are counted per minute first, so bodies meet one row each.
+    """
+    calls = accepted_runs(requests).where(F.col("load") == load).groupBy("run_time").agg(F.count(F.lit(1)).alias("calls"))
+    landed = polls.withColumn("run_time", F.date_trunc("minute", "fetched_at")).join(calls, "run_time")
+    return landed.select(*polls.columns, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("calls")))).drop("col")
+
+
 def request_mix(requests: DataFrame) -> DataFrame:
     """Calls per UTC day and chosen load, failed calls included."""
     load = F.coalesce(chosen_load(F.col("payload")), F.lit(FAILED))
@@ -55,17 +66,3 @@ SELECT CAST(received_at AS DATE) AS day, coalesce({_LOAD}, 'failed') AS load, co
 FROM (SELECT received_at, CASE WHEN json_valid(payload) THEN payload END AS payload FROM etl_requests)
 GROUP BY ALL
 """
-
-
-def calls_with_polls(requests: DataFrame, polls: DataFrame) -> DataFrame:
-    """Accepted calls paired with the polls landed in the same minute as the call.
-
-    The entry point fetches once per call and stamps the call's clock
-    truncated to the minute; the polls landed in that minute are what the
-    call's load reads.
-    """
-    runs = accepted_runs(requests).select("request_id", "load", "run_time")
-    landed = polls.withColumn("run_time", F.date_trunc("minute", "fetched_at"))
-    return runs.join(landed, "run_time")
-
-

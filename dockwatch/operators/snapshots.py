@@ -92,15 +92,11 @@ def snapshot_violations(polls: DataFrame) -> DataFrame:
 def latest_per_hour(polls: DataFrame) -> DataFrame:
     """The last body fetched per feed and hour: what hour-keyed storage would have kept.
 
-    The latest fetch time per feed and hour is found on the narrow columns
-    first; only the matching rows carry their bodies through the shuffle that
-    keeps one copy of each.
+    Each task keeps its own latest body per feed and hour, so at most that one is shuffled.
     """
-    hour = F.date_trunc("hour", "fetched_at")
-    latest = polls.groupBy("url", hour.alias("fetch_hour")).agg(F.max("fetched_at").alias("fetched_at"))
-    kept = polls.join(latest.select("url", "fetched_at"), ["url", "fetched_at"], "left_semi")
-    return (kept.dropDuplicates(["url", "fetched_at"])
-            .select("url", hour.alias("fetch_hour"), "status", "body", "fetched_at"))
+    latest = polls.groupBy("url", F.date_trunc("hour", "fetched_at").alias("fetch_hour")).agg(
+        F.max_by(F.struct("status", "body", "fetched_at"), "fetched_at").alias("poll"))
+    return latest.select("url", "fetch_hour", "poll.*")
 
 
 def landing_rows(polls: DataFrame) -> DataFrame:

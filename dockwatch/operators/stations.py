@@ -65,6 +65,31 @@ def station_changes(stations: DataFrame) -> DataFrame:
             .select("station_id", "changed_at", "previous_load", "c.column_name", "c.old_value", "c.new_value"))
 
 
+def station_capacity_changes(stations: DataFrame) -> DataFrame:
+    """Intervals over which each station's dock count held; the last one is open.
+
+    The docks at a load are the largest capacity listed for the station there. Loads that do not list
+    the station change nothing.
+    """
+    loads = (stations.where(F.col("station_id").isNotNull())
+             .groupBy("station_id", "ingestion_time").agg(F.max("capacity").alias("docks")))
+    w = Window.partitionBy("station_id").orderBy("ingestion_time")
+    starts = (loads.withColumn("before", F.lag(F.struct("docks")).over(w))
+              .where(F.col("before").isNull() | ~F.col("before.docks").eqNullSafe(F.col("docks"))))
+    return starts.select("station_id", F.col("ingestion_time").alias("valid_from"),
+                         F.lead("ingestion_time").over(w).alias("valid_to"), "docks")
+
+
+STATION_CAPACITY_CHANGES_SQL = """
+WITH loads AS (SELECT station_id, ingestion_time, max(capacity) AS docks FROM stations
+               WHERE station_id IS NOT NULL GROUP BY ALL),
+starts AS (SELECT * FROM loads
+           QUALIFY docks IS DISTINCT FROM lag(docks) OVER (PARTITION BY station_id ORDER BY ingestion_time))
+SELECT station_id, ingestion_time AS valid_from,
+       lead(ingestion_time) OVER (PARTITION BY station_id ORDER BY ingestion_time) AS valid_to, docks
+FROM starts
+"""
+
 STATION_CURRENT_SQL = """
 WITH ranked AS (
   SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY ingestion_time DESC,

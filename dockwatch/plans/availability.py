@@ -12,11 +12,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwatch.functions.timekeys import floor_to_mark, from_micros, run_bounds, utc
+from dockwatch.functions.timekeys import floor_to_mark, from_micros, run_bounds
 from dockwatch.operators import availability as av
 from dockwatch.plans.params import latest_run, run_hour_span
+from dockwatch.schemas import CAPACITY
 from dockwatch.session import scratch_path
-from dockwatch.sinks.tables import append_run_hours, read_availability, replace_run_hours
+from dockwatch.sinks.tables import (append_run_hours, append_table, merge_rows, read_availability, read_partitioned,
+                                    replace_run_hours)
 from dockwatch.sources.tables import read_table
 
 
@@ -104,6 +106,24 @@ def availability_backfill(spark: SparkSession, base_dir: str, first_hour: dateti
     rows = av.availability_backfill(stations, capacity, first_hour, last_hour)
     path = table_path or scratch_path(spark, "availability_backfill")
     replace_run_hours(rows, path)
-    stored = read_availability(spark, path)
-    return stored.where(F.col("run_hour").between(F.lit(utc(first_hour)), F.lit(utc(last_hour))))
+    return read_availability(spark, path, first_hour, last_hour)
+
+
+def merge_late_loads(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
+    """Merge the folder's late vehicle loads into a capacity table stored by date, and return the table.
+
+    Without a table, a new one is made from the folder's own capacity rows.
+    """
+    if table_path is None:
+        table_path = scratch_path(spark, "capacity_merged")
+        append_table(read_table(spark, base_dir, "capacity"), table_path, CAPACITY)
+    merge_rows(spark, read_table(spark, base_dir, "capacity_late"), table_path, CAPACITY,
+               scratch_path(spark, "capacity_merge"))
+    return read_partitioned(spark, table_path, CAPACITY)
+
+
+MERGE_LATE_LOADS_SQL = """
+SELECT *, CAST(ingestion_time AS DATE) AS ingestion_date
+FROM (SELECT * FROM capacity UNION SELECT * FROM capacity_late)
+"""
 

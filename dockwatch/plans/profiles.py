@@ -19,6 +19,10 @@ def empty_station_share(spark: SparkSession, base_dir: str) -> DataFrame:
     return pr.empty_station_share(*_base(spark, base_dir))
 
 
+def empty_spells(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pr.empty_spells(*_base(spark, base_dir))
+
+
 def daily_station_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return pr.daily_station_summary(*_base(spark, base_dir))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockwatch.operators import feeds, quality, requests
+from dockwatch.operators import feeds, quality, rebalancing, requests
 from dockwatch.sources.tables import read_table
 
 
@@ -56,6 +56,18 @@ def feed_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
     return feeds.feed_freshness(_t(spark, base_dir, "feeds"), _t(spark, base_dir, "feed_polls"))
 
 
+def feed_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feeds.feed_fields(_t(spark, base_dir, "feed_polls"))
+
+
+def nearest_bikes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rebalancing.nearest_bikes(_t(spark, base_dir, "stations"), _t(spark, base_dir, "capacity"))
+
+
+def rebalancing_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rebalancing.rebalancing_plan(_t(spark, base_dir, "stations"), _t(spark, base_dir, "capacity"))
+
+
 def etl_entry(spark: SparkSession, base_dir: str, stations_path: str | None = None,
               capacity_path: str | None = None) -> DataFrame:
     """Decide each call's load, run the chosen loads over the polls of the calls' minutes, return the decisions."""

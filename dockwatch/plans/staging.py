@@ -6,8 +6,9 @@ from datetime import datetime
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dockwatch.plans.params import latest_run
+from dockwatch.plans.params import latest_run, run_hour_span
 from dockwatch.schemas import CAPACITY, STATIONS
 from dockwatch.session import scratch_path
 from dockwatch.sinks.staged_csv import write_csv
@@ -42,7 +43,7 @@ def sql_to_table(spark: SparkSession, sql_text: str, tables: dict[str, DataFrame
     """Run parameterised Spark SQL over named tables and append the result to ``destination``.
 
     Tables are visible to the text under their names; parameters are bound by
-    name (``:as_of``), never pasted into the text. ``destination`` is a folder,
+    name (``:last_run``), never pasted into the text. ``destination`` is a folder,
     or, with ``catalog_table``, the name of a table in the session's
     (persistent) catalog. Returns the rows appended.
     """
@@ -63,10 +64,28 @@ def availability_sql_to_table(spark: SparkSession, base_dir: str, as_of: datetim
     as_of = as_of or latest_run(capacity)
     destination = destination or scratch_path(spark, "stations_capacity_aggregated_sql")
     sql_to_table(spark, stored_sql("availability_rollup"), {"stations": stations, "capacity": capacity},
-                 destination, {"as_of": as_of})
+                 destination, {"first_run": as_of, "last_run": as_of})
     return spark.read.parquet(destination)
 
 
+def publish_availability(spark: SparkSession, base_dir: str, station: str = "10", database: str | None = None) -> DataFrame:
+    """Append every run hour to the table ``stations_capacity_aggregated`` and read one station's series from it.
+
+    The table is in the catalog under ``database``; without one, a new database is made in the scratch
+    folder. Vehicle rows that arrive later change nothing until their hour is published again.
+    """
+    if database is None:
+        path = scratch_path(spark, "published")
+        database = path.rsplit("/", 1)[1].replace("-", "_")
+        spark.sql(f"CREATE DATABASE `{database}` LOCATION '{path}'")
+    stations, capacity = read_table(spark, base_dir, "stations"), read_table(spark, base_dir, "capacity")
+    first, last = run_hour_span(capacity)
+    table = f"`{database}`.stations_capacity_aggregated"
+    sql_to_table(spark, stored_sql("availability_rollup"), {"stations": stations, "capacity": capacity}, table,
+                 {"first_run": first, "last_run": last}, catalog_table=True)
+    return spark.table(table).where(F.col("station_id") == station).orderBy("ingestion_time")
+
+
 def feed_fetch(spark: SparkSession, base_dir: str, landing: str | None = None,
                timeout: float = 10.0) -> DataFrame:
     """Fetch every active registered feed once, land the answers, and return them as landed."""

@@ -70,6 +70,7 @@ AVAILABILITY = T.StructType([
 TABLE_SCHEMAS = {
     "stations": STATIONS,
     "capacity": CAPACITY,
+    "capacity_late": CAPACITY,
     "feed_polls": FEED_POLLS,
     "feeds": FEEDS,
     "etl_requests": ETL_REQUESTS,

@@ -90,6 +90,16 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.exists(hadoop_path) and files.getFileStatus(hadoop_path).isDirectory()
 
 
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path`` whose write was completed, in order; none when ``path`` is missing."""
+    files, hadoop_path = _file_system(spark, path)
+    if not files.exists(hadoop_path):
+        return []
+    folders = [entry.getPath() for entry in files.listStatus(hadoop_path) if entry.isDirectory()]
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return sorted(folder.getName() for folder in folders if files.exists(marker(folder, "_SUCCESS")))
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this process wrote earlier in the same run (never a caller's path)."""
     files, hadoop_path = _file_system(spark, path)

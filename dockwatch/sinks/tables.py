@@ -8,11 +8,14 @@ filters prune whole folders, and each load adds files without touching others.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockwatch.schemas import column_names
+from dockwatch.functions.timekeys import utc
+from dockwatch.schemas import AVAILABILITY, column_names
 
 DATE_PARTITION = "ingestion_date"
 RUN_HOUR_PARTITION = "run_hour_key"
@@ -60,13 +63,9 @@ def run_hour_key(run_hour: F.Column) -> F.Column:
 
 
 def _by_run_hour(rows: DataFrame) -> DataFrame:
-    """Key rows by run hour and gather each hour in one task, so each hour is written as one file.
-
-    A run hour holds twelve rows per station, a bounded amount whatever the
-    size of the fact table.
-    """
+    """Key rows by run hour and bring each hour together: few files for small hours, several tasks for large ones."""
     keyed = rows.withColumn(RUN_HOUR_PARTITION, run_hour_key(F.col("run_hour")))
-    return keyed.repartition(RUN_HOUR_PARTITION)
+    return keyed.hint("rebalance", RUN_HOUR_PARTITION)
 
 
 def replace_run_hours(rows: DataFrame, path: str) -> None:
@@ -85,6 +84,32 @@ def append_run_hours(rows: DataFrame, path: str) -> None:
     _by_run_hour(rows).write.mode("append").partitionBy(RUN_HOUR_PARTITION).parquet(path)
 
 
-def read_availability(spark: SparkSession, path: str) -> DataFrame:
-    """Read the availability table without its storage key column."""
-    return spark.read.parquet(path).drop(RUN_HOUR_PARTITION)
+def read_availability(spark: SparkSession, path: str, first_hour: datetime | None = None,
+                      last_hour: datetime | None = None) -> DataFrame:
+    """Read the availability table, or only the folders of the run hours from the first to the last one given."""
+    stored = T.StructType([*AVAILABILITY.fields, T.StructField("run_hour", T.TimestampType()),
+                           T.StructField(RUN_HOUR_PARTITION, T.StringType())])
+    rows = spark.read.schema(stored).parquet(path)
+    if first_hour is not None:
+        rows = rows.where(F.col(RUN_HOUR_PARTITION) >= run_hour_key(F.lit(utc(first_hour))))
+    if last_hour is not None:
+        rows = rows.where(F.col(RUN_HOUR_PARTITION) <= run_hour_key(F.lit(utc(last_hour))))
+    return rows.drop(RUN_HOUR_PARTITION)
+
+
+def merge_rows(spark: SparkSession, late: DataFrame, path: str, schema: T.StructType, staging_path: str) -> None:
+    """Merge late rows into a date-partitioned table so that it holds each distinct row once.
+
+    Only dates that gain rows or lose repeats are written. Their rows are stored in ``staging_path``
+    first, so a merge that is stopped while it replaces dates can be finished from there, and merging
+    the same rows again changes nothing.
+    """
+    stored = read_partitioned(spark, path, schema).withColumn("stored", F.lit(1))
+    arrived = with_date_partition(conform(late, schema)).withColumn("stored", F.lit(0))
+    rows = (stored.unionByName(arrived).groupBy(*column_names(schema), DATE_PARTITION)
+            .agg(F.sum("stored").alias("copies")))
+    changed = rows.where(F.col("copies") != 1).select(F.col(DATE_PARTITION).alias("changed_date")).distinct()
+    merged = rows.join(changed, F.col(DATE_PARTITION).eqNullSafe(F.col("changed_date")), "left_semi").drop("copies")
+    merged.write.partitionBy(DATE_PARTITION).parquet(staging_path)
+    (read_partitioned(spark, staging_path, schema).hint("rebalance", DATE_PARTITION)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DATE_PARTITION).parquet(path))

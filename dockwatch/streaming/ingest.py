@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from dockwatch.operators import loads
@@ -43,7 +44,8 @@ def start_load_stream(polls: DataFrame, mode: str, table_path: str, rejects_path
 
 def read_loaded(spark: SparkSession, table_path: str, mode: str) -> DataFrame:
     schema = STATIONS if mode == "stations" else CAPACITY
-    return read_batches(spark, table_path).drop("ingestion_date").select(*schema.fieldNames())
+    stored = T.StructType([*schema.fields, T.StructField("ingestion_date", T.DateType())])
+    return read_batches(spark, table_path, stored).select(*schema.fieldNames())
 
 
 def start_landing_stream(polls: DataFrame, landing_path: str, checkpoint: str,

@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dockwatch.functions.timekeys import (from_micros, is_aligned, mark_sequence, run_hour_of_mark,
-                                          truncate_hour)
+from dockwatch.functions.timekeys import (MARK_STEP_MINUTES, from_micros, is_aligned, run_hour_of_mark,
+                                          step_interval, truncate_hour)
 from dockwatch.operators.availability import fill_counts, mark_counts
 from dockwatch.session import exists
 from dockwatch.sinks.tables import read_availability, replace_run_hours
@@ -80,23 +80,26 @@ def _hours(start: datetime, stop: datetime) -> list[datetime]:
 
 def recompute_hours(spark: SparkSession, store: RollupStore, hours: DataFrame, lo_hour: datetime,
                     hi_hour: datetime) -> None:
-    """Recompute the given run hours (within lo_hour..hi_hour) from the stored rows."""
+    """Recompute the given run hours (within lo_hour..hi_hour) from the stored rows of those hours alone.
+
+    The hours come to the driver: there are at most as many as the loaded span has.
+    """
+    in_span = hours.where(F.col("run_hour").between(F.lit(lo_hour), F.lit(hi_hour)))
+    changed = sorted(from_micros(r[0]) for r in in_span.select(F.unix_micros("run_hour")).distinct().collect())
+    if not changed:
+        return
     stations = store.seen(store.stations, "station_id string")
     capacity = store.seen(store.capacity,
                           "station_id string, vehicle_type_id string, ingestion_time timestamp, ingestion_date date")
-    wanted = hours.where(F.col("run_hour").between(F.lit(lo_hour), F.lit(hi_hour))).distinct()
-    bounds = wanted.agg(F.unix_micros(F.min("run_hour")).alias("lo"), F.unix_micros(F.max("run_hour")).alias("hi")).first()
-    if bounds["lo"] is None:
-        return
-    first, last = from_micros(bounds["lo"]), from_micros(bounds["hi"])
-    marks = wanted.select("run_hour", F.explode(mark_sequence(first - SPAN, last)).alias("ingestion_time")) \
-        .where(run_hour_of_mark(F.col("ingestion_time")) == F.col("run_hour")).select("ingestion_time")
-    grid = (stations.select("station_id")
-            .select("station_id", F.explode(mark_sequence(first - SPAN, last)).alias("ingestion_time"))
-            .join(marks, "ingestion_time", "left_semi"))
-    counts = mark_counts(capacity, first - SPAN, last)
-    rows = fill_counts(grid, counts).withColumn("run_hour", run_hour_of_mark(F.col("ingestion_time")))
-    replace_run_hours(rows, store.table)
+    grid = (stations.select("station_id", F.explode(F.array(*[F.lit(h) for h in changed])).alias("run_hour"))
+            .select("station_id", "run_hour", F.explode(F.sequence(
+                F.col("run_hour") - F.lit(SPAN), F.col("run_hour"), step_interval(MARK_STEP_MINUTES))).alias("ingestion_time")))
+    dates = sorted({t.date() for h in changed for t in (h - SPAN, h)})
+    rows = capacity.where(F.col("ingestion_date").isin(dates)
+                          & run_hour_of_mark(F.col("ingestion_time")).isin(changed))
+    counts = mark_counts(rows, changed[0] - SPAN, changed[-1])
+    filled = fill_counts(grid.drop("run_hour"), counts)
+    replace_run_hours(filled.withColumn("run_hour", run_hour_of_mark(F.col("ingestion_time"))), store.table)
 
 
 def rollup_batch(spark: SparkSession, store: RollupStore, batch: DataFrame, batch_id: int) -> None:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dockwatch.operators.availability import ELECTRIC_TYPE, MECHANIC_TYPE
 from dockwatch.operators.stations import ATTRIBUTES, TIE_ORDER
-from dockwatch.session import exists, remove_own_folder
+from dockwatch.session import finished_folders, remove_own_folder
 from dockwatch.streaming.common import read_batches, start, write_batch
 
 WINDOW = "5 minutes"
@@ -49,7 +49,8 @@ def read_windowed_counts(spark: SparkSession, partials_path: str) -> DataFrame:
 class VersionedTable:
     """A small table rewritten whole per micro-batch, one folder per batch id.
 
-    A replayed batch rewrites its own version from the one before it. Versions
+    A replayed batch rewrites its own version from the one before it. A version
+    counts once its write has finished, so one cut short by a crash is passed over. Versions
     this object wrote and that two newer versions have superseded are
     removed, so the folder count stays bounded while a stream runs.
     """
@@ -63,23 +64,17 @@ class VersionedTable:
     def _path(self, version: int) -> str:
         return f"{self.root}/{VERSION_COLUMN}={int(version):012d}"
 
+    def _versions(self) -> list[int]:
+        prefix = f"{VERSION_COLUMN}="
+        return [int(name.removeprefix(prefix)) for name in finished_folders(self.spark, self.root) if name.startswith(prefix)]
+
     def latest(self, before: int | None = None) -> DataFrame | None:
-        if not exists(self.spark, self.root):
-            return None
-        table = self.spark.read.parquet(self.root)
-        if before is not None:
-            table = table.where(F.col(VERSION_COLUMN) < before)
-        newest = table.agg(F.max(VERSION_COLUMN)).first()[0]
-        if newest is None:
-            return None
-        return self.spark.read.parquet(self._path(newest))
+        versions = [v for v in self._versions() if before is None or v < before]
+        return self.spark.read.parquet(self._path(versions[-1])) if versions else None
 
     def next_version(self) -> int:
         """One past the newest stored version (0 for a new table), for writers outside a stream."""
-        if not exists(self.spark, self.root):
-            return 0
-        newest = self.spark.read.parquet(self.root).agg(F.max(VERSION_COLUMN)).first()[0]
-        return 0 if newest is None else int(newest) + 1
+        return max(self._versions(), default=-1) + 1
 
     def write(self, rows: DataFrame, version: int) -> None:
         rows.write.mode("overwrite").parquet(self._path(version))

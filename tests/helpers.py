@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["stations", "capacity", "feed_polls", "feeds", "etl_requests"]
+TABLES = ["stations", "capacity", "capacity_late", "feed_polls", "feeds", "etl_requests"]
 
 
 def duck(base_dir: str):
