@@ -134,3 +134,14 @@ def test_streams_read_tables_however_they_are_stored(spark, fresh_dir, layout):
     query.awaitTermination()
     assert spark.table(name).columns == rows.columns
     assert spark.table(name).exceptAll(rows).isEmpty() and spark.table(name).count() == rows.count()
+
+
+def test_unfinished_versions_are_passed_over(spark, fresh_dir):
+    table = serving.VersionedTable(spark, f"{fresh_dir}/table")
+    assert table.latest() is None and table.next_version() == 0
+    os.makedirs(f"{fresh_dir}/table/version=000000000000")  # a first write that was cut short
+    assert table.latest() is None
+    table.write(spark.range(3), table.next_version())
+    os.makedirs(f"{fresh_dir}/table/version=000000000001")
+    restarted = serving.VersionedTable(spark, f"{fresh_dir}/table")
+    assert restarted.latest().count() == 3 and restarted.next_version() == 1 and restarted.latest(before=0) is None
