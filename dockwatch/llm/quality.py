@@ -97,7 +97,7 @@ def base_failed() -> Column:
 
 
 def labelled_statistics(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Statistics of labelled documents that pass the fixed limits, with ``bad`` and ``held_back``.
+    """Statistics of labelled documents, with ``bad``, ``held_back`` and ``base_failed``.
 
     ``labels`` has ``doc_id`` and ``quality`` (0: bad, 1: good). At most ``LEARN_DOCS`` of them are
     used, those with the smallest hash of the id, so the choice is the same each time.
@@ -106,17 +106,21 @@ def labelled_statistics(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
               .groupBy("doc_id").agg((F.min("quality") == 0).alias("bad"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LEARN_DOCS))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    measured = with_statistics(rows.join(F.broadcast(sample), "doc_id")).where(~base_failed())
-    return measured.select("bad", (F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0).alias("held_back"), *FEATURES)
+    # A filter on statistics here would move before the join, and measure every document.
+    measured = with_statistics(rows.join(F.broadcast(sample), "doc_id"))
+    return measured.select("bad", (F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0).alias("held_back"),
+                           base_failed().alias("base_failed"), *FEATURES)
 
 
 def learn_rules(rows: DataFrame) -> list[list[Condition]]:
     """A decision list that rejects bad documents, from rows of ``labelled_statistics``.
 
-    ``rows`` is read several times, so it should be a stored table. Each step of growing a rule is
+    It is learned from documents that pass the fixed limits. ``rows`` is read several times, so it
+    should be a stored table. Each step of growing a rule is
     one count of good and bad documents between the cuts of all features. Without labelled
     documents the list is empty.
     """
+    rows = rows.where(~F.col("base_failed"))
     steps = F.array(*(F.lit(i / CUTS) for i in range(1, CUTS)))
     found = rows.select(*(F.percentile_approx(f, steps, 10_000).alias(f) for f in FEATURES)).first()
     cuts = {f: sorted(set(found[f] or [])) for f in FEATURES}
