@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from importlib import resources
 
@@ -38,18 +40,34 @@ def stored_sql(name: str) -> str:
     return resources.files("dockwatch.plans").joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
+@contextmanager
+def named_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> Iterator[None]:
+    """The tables as temporary views for a while; views of the session that they hide come back afterwards."""
+    hidden = {name: spark.table(name) for name in tables
+              if spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary}
+    try:
+        for name, df in tables.items():
+            df.createOrReplaceTempView(name)
+        yield
+    finally:
+        for name in tables:
+            if name in hidden:
+                hidden[name].createOrReplaceTempView(name)
+            else:
+                spark.catalog.dropTempView(name)
+
+
 def sql_to_table(spark: SparkSession, sql_text: str, tables: dict[str, DataFrame], destination: str,
                  args: dict | None = None, catalog_table: bool = False) -> DataFrame:
     """Run parameterised Spark SQL over named tables and append the result to ``destination``.
 
-    Tables are visible to the text under their names; parameters are bound by
+    Tables are visible to the text, and only to it, under their names; parameters are bound by
     name (``:last_run``), never pasted into the text. ``destination`` is a folder,
     or, with ``catalog_table``, the name of a table in the session's
     (persistent) catalog. Returns the rows appended.
     """
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    result = spark.sql(sql_text, args=args or {})
+    with named_tables(spark, tables):
+        result = spark.sql(sql_text, args=args or {})
     if catalog_table:
         result.write.mode("append").saveAsTable(destination)
     else:

@@ -88,6 +88,22 @@ def test_stored_sql_matches_rollup(spark, fresh_dir):
     assert_same_rows(spark_rows(via_sql), spark_rows(direct))
 
 
+def test_stored_sql_leaves_the_views_of_the_session_alone(spark, fresh_dir):
+    spark.range(3).createOrReplaceTempView("stations")
+    try:
+        tables = {"stations": spark.range(5), "listed": spark.range(2)}
+        text = "SELECT s.id FROM stations s LEFT ANTI JOIN listed l ON s.id = l.id"
+        added = jobs.sql_to_table(spark, text, tables, os.path.join(fresh_dir, "out"))
+        assert sorted(r.id for r in added.collect()) == [2, 3, 4]
+        assert spark.table("stations").count() == 3
+        assert not spark.catalog.tableExists("listed")
+        with pytest.raises(PySparkException):
+            jobs.sql_to_table(spark, "SELECT missing FROM stations", tables, os.path.join(fresh_dir, "none"))
+        assert spark.table("stations").count() == 3
+    finally:
+        spark.catalog.dropTempView("stations")
+
+
 def test_fetch_reads_local_feeds(spark, fresh_dir):
     body = '{"stations": []}'
     feed = os.path.join(fresh_dir, "feed.json")
