@@ -5,18 +5,11 @@ import pytest
 
 from dockwatch.session import build_session
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
 # Collected timestamps are turned into local datetimes; pin the local zone to UTC.
 os.environ["TZ"] = "UTC"
 time.tzset()
 
 
-def data_dir(name: str) -> str:
-    """A folder of tables under the test data root, e.g. ``sf0.01`` or ``odd``."""
-    return os.path.join(DATA_ROOT, name)
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     ckpt = tmp_path_factory.mktemp("checkpoints")

@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB statements over the same tables."""
+"""Where the tables are, and comparison of Spark results with DuckDB statements over them."""
 
 from __future__ import annotations
 
@@ -9,9 +9,15 @@ import os
 import duckdb
 import pandas as pd
 
+DATA_ROOT = os.environ["TEST_DATA_DIR"]
 TABLES = ["stations", "capacity", "capacity_late", "feed_polls", "feeds", "etl_requests"]
 
 
+def data_dir(name: str) -> str:
+    """A folder of tables under the test data root, e.g. ``sf0.01`` or ``odd``."""
+    return os.path.join(DATA_ROOT, name)
+
+
 def duck(base_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

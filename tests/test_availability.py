@@ -3,8 +3,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
-from helpers import assert_same_rows, duck_rows, spark_rows
+from helpers import assert_same_rows, data_dir, duck_rows, spark_rows
 from dockwatch.operators import availability as av
 from dockwatch.plans import availability as jobs
 from dockwatch.schemas import CAPACITY, STATIONS

@@ -6,14 +6,13 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from conftest import data_dir
 from dockwatch.operators import availability as av
 from dockwatch.operators import feeds, loads, profiles, rebalancing, requests, stations
 from dockwatch.plans import availability, history, reports, snapshots, staging
 from dockwatch.plans import profiles as profile_jobs
 from dockwatch.schemas import CAPACITY, ETL_REQUESTS, FEED_POLLS, STATIONS
 from dockwatch.sinks.tables import append_table, merge_rows, read_partitioned
-from helpers import assert_same_rows, duck_rows, spark_rows
+from helpers import assert_same_rows, data_dir, duck_rows, spark_rows
 
 NINE = datetime(2026, 5, 5, 9, tzinfo=timezone.utc)
 

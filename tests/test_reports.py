@@ -1,8 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
-from helpers import assert_same_rows, duck_rows, spark_rows
+from helpers import assert_same_rows, data_dir, duck_rows, spark_rows
 from dockwatch.operators import feeds, quality, requests
 from dockwatch.plans import reports as jobs
 from dockwatch.schemas import ETL_REQUESTS

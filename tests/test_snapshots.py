@@ -1,7 +1,6 @@
 import pytest
 
-from conftest import data_dir
-from helpers import assert_same_rows, duck_rows, spark_rows
+from helpers import assert_same_rows, data_dir, duck_rows, spark_rows
 from dockwatch.operators import loads, snapshots as ops
 from dockwatch.plans import snapshots as jobs
 

@@ -5,8 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.errors import PySparkException
 
-from conftest import data_dir
-from helpers import assert_same_rows, spark_rows
+from helpers import assert_same_rows, data_dir, spark_rows
 from dockwatch.functions.casting import cast_text_rows
 from dockwatch.plans import staging as jobs
 from dockwatch.plans.availability import availability_rollup

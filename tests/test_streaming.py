@@ -4,8 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
-from helpers import assert_same_rows, duck_rows, spark_rows
+from helpers import assert_same_rows, data_dir, duck_rows, spark_rows
 from dockwatch.operators import loads, snapshots, stations as st
 from dockwatch.plans import streams as jobs
 from dockwatch.schemas import CAPACITY, FEED_POLLS, STATIONS
