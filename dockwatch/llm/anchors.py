@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 RUN_WORDS = 4
-SKETCH_ANCHORS = 64
 WHITE_SPACE = " \t\n\v\f\r"
 
 
@@ -49,27 +48,24 @@ def anchors(text: Column) -> Column:
     return let(F.transform(words_of(text), lambda w: F.xxhash64(w)), of_hashes)
 
 
-def sketch(text: Column) -> Column:
-    """The smallest different anchors of a whole text, as numbers of 32 bits in ascending order."""
-    values = F.transform(anchors(text), lambda a: a["hash"].bitwiseAND(F.lit(0xFFFFFFFF)))
-    return F.slice(F.sort_array(F.array_distinct(values)), 1, SKETCH_ANCHORS)
+def anchor_hashes(text: Column) -> Column:
+    """The hashes of all anchors of a text, in order."""
+    return F.transform(anchors(text), lambda a: a["hash"])
 
 
-def spell(values: Column) -> Column:
-    """A sketch as text: eight hexadecimal digits for each anchor."""
-    return F.lower(F.array_join(F.transform(values, lambda v: F.lpad(F.hex(v), 8, "0")), ""))
+def spell(hashes: Column) -> Column:
+    """Anchors as text: eight hexadecimal digits, the hash's last 32 bits, for each."""
+    return F.lower(F.array_join(F.transform(
+        hashes, lambda h: F.lpad(F.hex(h.bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), ""))
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """The estimated share of anchors that two texts have in common, from 0 to 1, by their sketches.
+    """The share of different anchors that two texts have in common, from 0 to 1, by all their hashes.
 
-    The smallest anchors of both together are a fair sample of all. Two texts without words are alike.
+    Two texts without words are alike.
     """
-    def share(sample: Column) -> Column:
-        both = F.size(F.array_intersect(F.array_intersect(sample, one), other))
-        return F.when(F.size(sample) == 0, 1.0).otherwise(2.0 * both / (F.size(sample) + both))
-
-    return let(F.slice(F.sort_array(F.array_union(one, other)), 1, SKETCH_ANCHORS), share)
+    total = F.size(F.array_distinct(one)) + F.size(F.array_distinct(other))
+    return let(total, lambda n: F.when(n == 0, 1.0).otherwise(2.0 * F.size(F.array_intersect(one, other)) / n))
 
 
 def with_next(spark: SparkSession, rows: DataFrame, order_col: str, tie_col: str, carry: list[str]) -> DataFrame:
@@ -109,16 +105,16 @@ def edited_pairs(spark: SparkSession, docs: DataFrame) -> DataFrame:
     an id follow each other in the order of their texts' hashes.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.select("*", F.length("text").cast("long").alias("n_chars"), F.xxhash64("text").alias("tie"),
-                       sketch(F.col("text")).alias("sketch"))
-    paired = with_next(spark, rows, "doc_id", "tie", ["text", "sketch"])
+    rows = rows.select("*", F.length("text").cast("long").alias("n_chars"), F.xxhash64("text").alias("tie"))
+    paired = with_next(spark, rows, "doc_id", "tie", ["text"])
     quarter = F.floor(F.col("n_chars") / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), (F.col("n_chars") - quarter).cast("int")),
                       F.substring("next_text", F.lit(1), quarter))
-    edited = paired.select("doc_id", "n_chars", "sketch", "next_sketch", edited.alias("edited"))
-    edited = edited.select("*", sketch(F.col("edited")).alias("edited_sketch"))
-    return edited.select(
+    # Anchors take as much room as the texts, so they are worked out here and not sent along with them.
+    hashed = paired.select("doc_id", "n_chars", "text", "next_text", edited.alias("edited")).select(
+        "doc_id", "n_chars", "edited", *(anchor_hashes(F.col(c)).alias(f"{c}_anchors") for c in ("text", "next_text", "edited")))
+    return hashed.select(
         "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        spell(F.col("sketch")).alias("fingerprint"), spell(F.col("edited_sketch")).alias("edited_fingerprint"),
-        likeness(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-        likeness(F.col("sketch"), F.col("next_sketch")).alias("near_next"))
+        spell(F.col("text_anchors")).alias("fingerprint"), spell(F.col("edited_anchors")).alias("edited_fingerprint"),
+        likeness(F.col("text_anchors"), F.col("edited_anchors")).alias("near_edited"),
+        likeness(F.col("text_anchors"), F.col("next_text_anchors")).alias("near_next"))
