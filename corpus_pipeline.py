@@ -43,7 +43,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Where each piece of each document's tokens goes in training sequences of a fixed length."""
+    """The token ids of all documents, in pieces that tell where they go in training sequences of a fixed length.
+
+    ``packing.join_sequences`` puts the pieces of each sequence together.
+    """
     return queries.pack_documents(spark, docs)
 
 

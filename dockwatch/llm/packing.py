@@ -100,11 +100,11 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[Placement]:
 
 
 def token_pieces(docs: DataFrame, definition: str, end_id: int, capacity: int, id_col: str = "doc_id",
-                 text_col: str = "text", with_ids: bool = True) -> DataFrame:
+                 text_col: str = "text") -> DataFrame:
     """Every whole text's ids and ``end_id``, in pieces of ``capacity`` ids, the last as long as is left.
 
     Columns ``doc_id``, ``piece`` (from 0), ``start``, ``length``, ``ids_crc32`` (of unsigned 32-bit
-    little-endian ids) and, if asked for, ``ids``. A null text counts as empty: one piece, the end id.
+    little-endian ids) and ``ids``. A null text counts as empty: one piece, the end id.
     """
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokenizer_encoder(definition)
@@ -118,13 +118,12 @@ def token_pieces(docs: DataFrame, definition: str, end_id: int, capacity: int, i
             little = ids.astype("<u4", copy=False)
             columns = [batch.column("doc_id").take(pa.array(owner)), pa.array(piece.astype(np.int32)),
                        pa.array(piece * capacity), pa.array(np.diff(bounds)),
-                       pa.array([zlib.crc32(little[a:b]) for a, b in zip(bounds, bounds[1:])], pa.int64())]
-            if with_ids:
-                columns.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids))
+                       pa.array([zlib.crc32(little[a:b]) for a, b in zip(bounds, bounds[1:])], pa.int64()),
+                       pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids)]
             yield pa.RecordBatch.from_arrays(columns, names)
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
     kinds = [rows.schema["doc_id"].dataType.simpleString(), "int", "bigint", "bigint", "bigint", "array<int>"]
     return rows.mapInArrow(encode, ", ".join(map(" ".join, zip(names, kinds))))
 
@@ -159,6 +158,22 @@ def pack_pieces(spark: SparkSession, pieces: DataFrame, capacity: int) -> DataFr
         (F.col("place") + nth % F.col("each") * ranked["length"]).alias("offset"))
 
 
+def describe_pieces(packed: DataFrame) -> DataFrame:
+    """Packed pieces without their ``ids``: ``length`` and ``ids_crc32`` tell what each really holds."""
+    rows = packed.drop("ids")
+
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            ends, flat = ids.offsets.to_numpy(), ids.values.to_numpy().astype("<u4", copy=False)
+            told = {"length": pa.array(np.diff(ends), pa.int64()),
+                    "ids_crc32": pa.array([zlib.crc32(flat[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())}
+            yield pa.RecordBatch.from_arrays([told.get(c, batch.column(c)) for c in names], names)
+
+    names = rows.columns
+    return packed.mapInArrow(describe, rows.schema)
+
+
 def join_sequences(packed: DataFrame) -> DataFrame:
     """The token ids of every sequence, from packed pieces that carry their ``ids``."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))

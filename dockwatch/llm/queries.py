@@ -68,12 +68,13 @@ def token_file_index(spark: SparkSession, base_dir: str, tokenizer_dir: str | No
 
 def packed_sequences(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack every document's tokens into sequences of 4096 and tell where each piece went."""
-    return pack_documents(spark, read_documents(spark, base_dir), tokenizer_dir)
+    return packing.describe_pieces(pack_documents(spark, read_documents(spark, base_dir), tokenizer_dir))
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's token ids in pieces, each with its sequence of 4096 and its place there."""
     pieces = packing.token_pieces(docs, tokenizer_definition("word_bpe_49k.json", tokenizer_dir), end_id=1,
-                                  capacity=PACKED_TOKENS, with_ids=False)
+                                  capacity=PACKED_TOKENS)
     return packing.pack_pieces(spark, stored(spark, pieces, "token-pieces"), PACKED_TOKENS)
 
 

@@ -1,10 +1,12 @@
 """The whole pipeline over a small table and over odd rows."""
 
+from tokenizers import Tokenizer
+
 import corpus_pipeline
-from dockwatch.llm import queries
+from dockwatch.llm import packing, queries
 
 
-def test_stages_keep_columns_and_do_their_work(spark, sf_small):
+def test_stages_keep_columns_and_do_their_work(spark, sf_small, word_tokenizer):
     docs = queries.read_documents(spark, sf_small)
     columns, counts = docs.columns, [docs.count()]
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -15,6 +17,16 @@ def test_stages_keep_columns_and_do_their_work(spark, sf_small):
     assert counts[0] > counts[1] == counts[2] > counts[3] == counts[4]
     packed = corpus_pipeline.run(spark, sf_small)
     assert packed.select("doc_id").distinct().count() == counts[-1]
+    tokenizer = Tokenizer.from_str(word_tokenizer)
+    tokenizer.encode_special_tokens = True
+    texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
+    ids = {}
+    for r in sorted(packed.collect(), key=lambda r: r["piece"]):
+        ids.setdefault(r["doc_id"], []).extend(r["ids"])
+    assert ids == {i: [*tokenizer.encode(text, add_special_tokens=False).ids, 1] for i, text in texts.items()}
+    joined = packing.join_sequences(packed).collect()
+    assert sum(len(r["ids"]) for r in joined) == sum(map(len, ids.values()))
+    assert max(len(r["ids"]) for r in joined) <= queries.PACKED_TOKENS
 
 
 def test_odd_rows_pass_every_stage(spark, odd_docs, sf_small):

@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from dockwatch.llm import byte_pairs, packing, queries, token_files
@@ -87,6 +88,8 @@ def test_packing_keeps_every_id_and_leaves_no_gap(spark, odd_docs, word_tokenize
     for (i, text) in texts:
         if i != 7:
             assert by_doc[i or None] == whole(word_tokenizer, [text], 1)[0]
+    told = packing.describe_pieces(packing.pack_pieces(spark, pieces.withColumn("ids_crc32", F.lit(0).cast("long")), 64))
+    assert sorted(r["ids_crc32"] for r in told.collect()) == sorted(crc(r["ids"]) for r in packed)
     joined = {r["sequence_id"]: r["ids"] for r in packing.join_sequences(packing.pack_pieces(spark, pieces, 64)).collect()}
     assert {s: len(ids) for s, ids in joined.items()} == ends
 
