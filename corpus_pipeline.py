@@ -29,10 +29,19 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies. Rows of one id stay or go together."""
-    grouped = queries.group_near_copies(spark, docs)
-    copies = grouped.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("copy_id"))
-    return docs.join(copies.distinct(), docs["doc_id"].eqNullSafe(F.col("copy_id")), "left_anti")
+    """One row of each group of near copies: that with the smallest id, and of one id the smallest text hash.
+
+    Null ids count last. Rows are told apart by id and text, so rows that share an id, or have none,
+    stay or go each by itself.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
+    grouped = queries.group_near_copies(spark, docs.select(key.alias("doc_id"), "text"))
+    copies = grouped.where("doc_id <> component_id").select(F.col("doc_id").alias("copy_key")).distinct()
+    same = [F.col("row_key")[c].eqNullSafe(F.col("copy_key")[c]) for c in ("id", "text_hash")]
+    kept = docs.withColumn("row_key", key).join(copies, same, "left_anti")
+    if not docs.groupBy(key.alias("row_key")).count().where("count > 1").isEmpty():
+        kept = kept.dropDuplicates(["row_key"])  # sends all texts, so only if some row is repeated
+    return kept.drop("row_key")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The whole pipeline over a small table and over odd rows."""
 
+from collections import Counter
+
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -33,3 +35,14 @@ def test_odd_rows_pass_every_stage(spark, odd_docs, sf_small):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, odd_docs, sf_small).count() <= odd_docs.count() + 5
         assert not stage(spark, odd_docs.where("false"), sf_small).count()
+
+
+def test_near_copies_go_row_by_row(spark, sf_small):
+    """Texts made up for the test: copies among rows without an id, and under a shared one."""
+    rows = [(1, "first text of all"), (None, "first text of all"), (None, "a text that nothing else is like"),
+            (2, "first text of all"), (2, "quite another matter under that id"), (3, "twice the same row"),
+            (3, "twice the same row"), (None, "copies without any id"), (None, "copies without any id"), (4, None), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, sf_small)
+    assert kept.columns == docs.columns
+    assert Counter(map(tuple, kept.collect())) == Counter(rows[i] for i in (0, 2, 4, 5, 7, 9))
