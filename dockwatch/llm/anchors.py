@@ -59,13 +59,60 @@ def spell(hashes: Column) -> Column:
         hashes, lambda h: F.lpad(F.hex(h.bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), ""))
 
 
+def told_apart(hashes: Column) -> Column:
+    """The hashes in the same order, with another number for each further time that one occurs."""
+    def number(ordered: Column) -> Column:
+        firsts = F.filter(F.transform(ordered, lambda e, i: F.when(
+            (i == 0) | (F.get(ordered, i - 1)["hash"] != e["hash"]), i)), lambda i: i.isNotNull())
+        return let(firsts, lambda starts: F.flatten(F.transform(starts, lambda start, g: F.transform(
+            F.slice(ordered, start + 1, F.coalesce(F.get(starts, g + 1), F.size(ordered)) - start),
+            lambda e, k: F.struct(e["at"], F.when(k == 0, e["hash"]).otherwise(F.xxhash64(e["hash"], k)).alias("hash"))))))
+
+    ordered = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
+    numbered = F.transform(F.sort_array(let(ordered, number)), lambda e: e["hash"])
+    return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), hashes).otherwise(numbered)
+
+
+def longest_in_order(one: Column, other: Column) -> Column:
+    """How many values can be kept so that both arrays, which hold the same different values, have one order.
+
+    Values that follow each other in both arrays stay together, so the work grows with the number of
+    such passages: the best choice that ends at each place is kept unless a better one ends before.
+    """
+    def by_value(values: Column) -> Column:
+        return F.sort_array(F.transform(values, lambda v, i: F.struct(v.alias("value"), i.alias("at"))))
+
+    def passages(places: Column) -> Column:
+        starts = F.filter(F.transform(places, lambda p, i: F.when(
+            (i == 0) | (F.get(places, i - 1) + 1 != p), i)), lambda i: i.isNotNull())
+        return let(starts, lambda s: F.transform(s, lambda start, g: F.struct(
+            F.get(places, start).alias("at"), (F.coalesce(F.get(s, g + 1), F.size(places)) - start).alias("n"))))
+
+    def extend(best: Column, passage: Column) -> Column:
+        before = F.filter(best, lambda b: b["at"] < passage["at"])
+        return let(before, lambda head: let(
+            F.coalesce(F.get(head, F.size(head) - 1)["n"], F.lit(0)) + passage["n"],
+            lambda n: F.concat(head, F.array(F.struct(passage["at"].alias("at"), n.alias("n"))),
+                               F.filter(best, lambda b: (b["at"] > passage["at"]) & (b["n"] > n)))))
+
+    places = let(by_value(other), lambda there: F.transform(F.sort_array(F.transform(
+        by_value(one), lambda e, i: F.struct(e["at"].alias("here"), F.get(there, i)["at"].alias("there")))),
+        lambda e: e["there"]))
+    none = F.array().cast("array<struct<at:int,n:int>>")
+    chosen = F.aggregate(let(places, passages), none, extend, lambda best: F.get(best, F.size(best) - 1)["n"])
+    return F.when(one == other, F.size(one)).otherwise(chosen)
+
+
 def likeness(one: Column, other: Column) -> Column:
-    """The share of different anchors that two texts have in common, from 0 to 1, by all their hashes.
+    """The share of anchors that two texts have in common and in the same order, from 0 to 1.
 
-    Two texts without words are alike.
+    ``one`` and ``other`` are all hashes of each text in order, told apart: an anchor's n-th place in
+    one text matches its n-th in the other. Two texts without words are alike.
     """
-    total = F.size(F.array_distinct(one)) + F.size(F.array_distinct(other))
-    return let(total, lambda n: F.when(n == 0, 1.0).otherwise(2.0 * F.size(F.array_intersect(one, other)) / n))
+    same = let(F.struct(F.array_intersect(one, other).alias("one"), F.array_intersect(other, one).alias("other")),
+               lambda both: longest_in_order(both["one"], both["other"]))
+    total = F.size(one) + F.size(other)
+    return F.when(total == 0, 1.0).otherwise(2.0 * same / total)
 
 
 def with_next(spark: SparkSession, rows: DataFrame, order_col: str, tie_col: str, carry: list[str]) -> DataFrame:
@@ -113,8 +160,9 @@ def edited_pairs(spark: SparkSession, docs: DataFrame) -> DataFrame:
     # Anchors take as much room as the texts, so they are worked out here and not sent along with them.
     hashed = paired.select("doc_id", "n_chars", "text", "next_text", edited.alias("edited")).select(
         "doc_id", "n_chars", "edited", *(anchor_hashes(F.col(c)).alias(f"{c}_anchors") for c in ("text", "next_text", "edited")))
+    hashed = hashed.select("*", *(told_apart(F.col(f"{c}_anchors")).alias(f"{c}_marks") for c in ("text", "next_text", "edited")))
     return hashed.select(
         "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         spell(F.col("text_anchors")).alias("fingerprint"), spell(F.col("edited_anchors")).alias("edited_fingerprint"),
-        likeness(F.col("text_anchors"), F.col("edited_anchors")).alias("near_edited"),
-        likeness(F.col("text_anchors"), F.col("next_text_anchors")).alias("near_next"))
+        likeness(F.col("text_marks"), F.col("edited_marks")).alias("near_edited"),
+        likeness(F.col("text_marks"), F.col("next_text_marks")).alias("near_next"))
