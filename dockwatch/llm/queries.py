@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwatch.llm import (anchors, byte_pairs, near_copies, packing, quality, repeated_lines, repeated_passages, secrets,
-                           shards, token_files)
+from dockwatch.llm import (anchors, byte_pairs, licenses, near_copies, packing, quality, repeated_lines,
+                           repeated_passages, resampling, secrets, shards, token_files)
 from dockwatch.llm.storage import stored
 from dockwatch.session import scratch_path
 
@@ -16,6 +16,10 @@ PACKED_TOKENS = 4096
 SHINGLE_WORDS = 3
 NEAR_BITS = 2
 SHARDS = 24
+DRAWN_PERCENT = 5
+DRAWN_MIN_WORDS = 20
+DRAW_SEED = 42
+COUNTED_NOTICES = ("under the mit license", "apache license version 2", "cc by nc")
 
 
 def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -123,3 +127,23 @@ def even_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     return shards.place_records(records, shards.read_slot_map(spark, maps, 0)).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def target_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark texts and draw those to train on."""
+    docs, target = read_documents(spark, base_dir), spark.read.parquet(f"{base_dir}/benchmark.parquet")
+    gains = resampling.bucket_gains(spark, resampling.count_runs(docs), resampling.count_runs(target))
+    scored = resampling.with_noise(resampling.weigh_documents(docs, gains), DRAW_SEED)
+    return resampling.draw_highest(spark, scored, DRAWN_PERCENT, DRAWN_MIN_WORDS).drop("n_words")
+
+
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Find licence notices in every document: where the three common phrases stand, and all licences named."""
+    found = licenses.find_notices(read_documents(spark, base_dir))
+    base = F.filter("notices", lambda n: n["phrase"].isin(*COUNTED_NOTICES))
+    places = F.transform(base, lambda n: n["word"])
+    return found.select(
+        "doc_id", "n_words", F.size(base).cast("long").alias("n_base"), F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"), F.array_join(licenses.license_names(base), ",").alias("base_labels"),
+        F.array_join(licenses.license_names(F.col("notices")), ",").alias("labels"),
+        licenses.joint_openness(F.col("notices")).alias("score"))
