@@ -9,19 +9,17 @@ from __future__ import annotations
 
 import zlib
 from bisect import bisect_left, bisect_right, insort
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dockwatch.llm.segments import append_id, byte_slices, encode_texts, tokenizer_encoder
-
-# Pieces of one length are numbered in groups of about this many.
-RANK_GROUP = 50_000
+from dockwatch.llm.segments import append_id, byte_slices, known_segments
 
 
 class Placement(NamedTuple):
@@ -104,56 +102,56 @@ def token_pieces(docs: DataFrame, definition: str, end_id: int, capacity: int, i
     """Every whole text's ids and ``end_id``, in pieces of ``capacity`` ids, the last as long as is left.
 
     Columns ``doc_id``, ``piece`` (from 0), ``start``, ``length``, ``ids_crc32`` (of unsigned 32-bit
-    little-endian ids) and ``ids``. A null text counts as empty: one piece, the end id.
+    little-endian ids) and ``ids``; ``part`` and ``nth`` number the pieces of a length within each task's
+    share. A null text counts as empty: one piece, the end id.
     """
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokenizer_encoder(definition)
+        part, encoder, seen = TaskContext.get().partitionId(), known_segments(definition), Counter()
         for batch in byte_slices(batches, "text"):
-            ids, ends = append_id(*encode_texts(batch.column("text"), encoder), end_id)
+            ids, ends = append_id(*encoder.encode_texts(batch.column("text")), end_id)
             pieces = -(-np.diff(ends) // capacity)
             owner = np.repeat(np.arange(len(pieces)), pieces)
             piece = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
             first = ends[owner] + piece * capacity
             bounds = np.append(first, ends[-1])
             little = ids.astype("<u4", copy=False)
+            nth = []
+            for length in np.diff(bounds).tolist():
+                nth.append(seen[length])
+                seen[length] += 1
             columns = [batch.column("doc_id").take(pa.array(owner)), pa.array(piece.astype(np.int32)),
                        pa.array(piece * capacity), pa.array(np.diff(bounds)),
                        pa.array([zlib.crc32(little[a:b]) for a, b in zip(bounds, bounds[1:])], pa.int64()),
+                       pa.array(np.full(len(owner), part, np.int32)), pa.array(nth, pa.int64()),
                        pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids)]
             yield pa.RecordBatch.from_arrays(columns, names)
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
-    kinds = [rows.schema["doc_id"].dataType.simpleString(), "int", "bigint", "bigint", "bigint", "array<int>"]
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", "part", "nth", "ids"]
+    kinds = [rows.schema["doc_id"].dataType.simpleString(), "int", "bigint", "bigint", "bigint", "int", "bigint", "array<int>"]
     return rows.mapInArrow(encode, ", ".join(map(" ".join, zip(names, kinds))))
 
 
 def pack_pieces(spark: SparkSession, pieces: DataFrame, capacity: int) -> DataFrame:
     """``pieces`` with the sequence each goes to (``sequence_id``) and its place there (``offset``).
 
-    ``pieces`` has a column ``length`` of 1 to ``capacity`` and is read three times, so it should be
-    a stored table. Repeated rows are packed one by one. Which of the pieces of one length goes
-    where follows from the rows' hash and order, not from how Spark happens to read them.
+    ``pieces`` is as ``token_pieces`` gives it and is read three times, so it should be a stored table.
+    Repeated rows are packed one by one. Token ids take no part in any sort or count.
     """
-    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    # A row for each share and length: how many pieces of that length the shares before it hold.
+    sizes = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
+    counts = {r["length"]: r["n"] for r in sizes.groupBy("length").agg(F.sum("n").alias("n")).collect()}
+    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    bases = sizes.select("length", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
     plan = spark.createDataFrame(
         [tuple(map(int, p)) for p in plan_sequences(counts, capacity)],
         "length bigint, first bigint, stop bigint, sequence bigint, each bigint, place bigint")
-    keys = [F.col(f"`{c}`") for c, kind in pieces.dtypes if not kind.startswith(("array", "map"))]
-    groups = max(1, sum(counts.values()) // RANK_GROUP)
-    dealt = pieces.withColumn("rank_group", F.pmod(F.xxhash64(*keys), F.lit(groups)))
-    # Number the pieces of a length: those in earlier groups, then those before it in its own.
-    sizes = dealt.groupBy("length", "rank_group").agg(F.count("*").alias("n"))
-    earlier = Window.partitionBy("length").orderBy("rank_group").rowsBetween(Window.unboundedPreceding, -1)
-    bases = sizes.select("length", "rank_group", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
-    within = Window.partitionBy("length", "rank_group").orderBy(*keys)
-    ranked = (dealt.withColumn("rank", F.row_number().over(within) - 1)
-              .join(bases, ["length", "rank_group"]).withColumn("rank", F.col("rank") + F.col("base")))
+    ranked = pieces.join(bases, ["length", "part"]).withColumn("rank", F.col("base") + F.col("nth"))
     # The plan has a few rows for each length up to the capacity, however many pieces there are.
     here = (ranked["length"] == plan["length"]) & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("stop"))
     nth = F.col("rank") - F.col("first")
     return ranked.join(F.broadcast(plan), here).select(
-        *(ranked[f"`{c}`"] for c in pieces.columns),
+        *(ranked[f"`{c}`"] for c in pieces.columns if c not in ("part", "nth")),
         (F.col("sequence") + F.floor(nth / F.col("each"))).alias("sequence_id"),
         (F.col("place") + nth % F.col("each") * ranked["length"]).alias("offset"))
 

@@ -134,7 +134,7 @@ def target_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     docs, target = read_documents(spark, base_dir), spark.read.parquet(f"{base_dir}/benchmark.parquet")
     gains = resampling.bucket_gains(spark, resampling.count_runs(docs), resampling.count_runs(target))
     scored = resampling.with_noise(resampling.weigh_documents(docs, gains), DRAW_SEED)
-    return resampling.draw_highest(spark, scored, DRAWN_PERCENT, DRAWN_MIN_WORDS).drop("n_words")
+    return resampling.draw_highest(spark, stored(spark, scored, "scored-documents"), DRAWN_PERCENT, DRAWN_MIN_WORDS).drop("n_words")
 
 
 def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:

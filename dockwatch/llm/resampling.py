@@ -157,7 +157,8 @@ def draw_highest(spark: SparkSession, scored: DataFrame, percent: int, min_words
     """``scored`` with a ``rank`` for the given percentage of rows that have enough words, null for all others.
 
     Higher scores come first, ties by smaller id, nulls last. Ranges of scores are numbered side by side,
-    each from where the one before it ends.
+    each from where the one before it ends. Finding the ranges takes a pass of its own, so ``scored``
+    should be a stored table.
     """
     order = [F.desc("able"), F.desc("score"), F.asc_nulls_last("doc_id")]
     able = scored.withColumn("able", F.col("n_words") >= min_words)

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from functools import lru_cache
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,8 @@ LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
 WORD_END = f"([{LATIN}])([.,;:!?])"
 LINE_START = f"\n([{LATIN}])"
 PLAIN_WORD = re.compile(f" ?[{LATIN}]+")
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 4 << 20
+KNOWN_SEGMENTS = 1_000_000
 
 
 def byte_slices(batches: Iterable[pa.RecordBatch], column: str,
@@ -60,20 +62,50 @@ def cut_segments(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
     return lists.offsets.to_numpy() - lists.offsets[0].as_py(), lists.flatten().dictionary_encode()
 
 
+def id_lists(encoded: list[list[int]]) -> pa.ListArray:
+    ends = np.cumsum(np.fromiter(map(len, encoded), np.int32, len(encoded)), dtype=np.int32)
+    flat = np.fromiter(chain.from_iterable(encoded), np.int32, int(ends[-1]) if len(ends) else 0)
+    return pa.ListArray.from_arrays(np.concatenate(([0], ends)).astype(np.int32), flat)
+
+
+def spread_ids(offsets: np.ndarray, ids: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all segments end to end, and where those of each text begin and of the last end."""
+    return ids.flatten().to_numpy(), (ids.offsets.to_numpy().astype(np.int64) - ids.offsets[0].as_py())[offsets]
+
+
 def encode_texts(texts: pa.Array, encode: Callable[[list[str]], list[list[int]]]) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts end to end, and the offsets at which each text begins and the last ends.
 
     ``encode`` gives the ids of each string of a list. A null text counts as empty.
     """
     offsets, segments = cut_segments(texts)
-    encoded = encode(segments.dictionary.to_pylist())
-    lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    flat = np.fromiter(chain.from_iterable(encoded), np.int32, int(lengths.sum()))
-    starts = np.concatenate(([0], np.cumsum(lengths)))
-    which = segments.indices.to_numpy()
-    ids = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), flat).take(segments.indices).flatten()
-    ends = np.concatenate(([0], np.cumsum(lengths[which])))
-    return ids.to_numpy(), ends[offsets]
+    return spread_ids(offsets, id_lists(encode(segments.dictionary.to_pylist())).take(segments.indices))
+
+
+class KnownSegments:
+    """Encodes texts as ``encode_texts`` does, and keeps the ids of segments for the texts that follow.
+
+    Up to ``KNOWN_SEGMENTS`` are kept; when there are more, only those of the latest texts stay.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
+        self.encode = encode
+        self.segments = pa.array([], pa.string())
+        self.ids = id_lists([])
+
+    def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        offsets, segments = cut_segments(texts)
+        place = pc.index_in(segments.dictionary, value_set=self.segments)
+        unknown = place.is_null()
+        new = segments.dictionary.filter(unknown)
+        numbers = np.cumsum(unknown.to_numpy(zero_copy_only=False)) - 1 + len(self.segments)
+        place = pc.if_else(unknown, pa.array(numbers, pa.int32()), place)
+        self.ids = pa.concat_arrays([self.ids, id_lists(self.encode(new.to_pylist()))])
+        self.segments = pa.concat_arrays([self.segments, new])
+        found = spread_ids(offsets, self.ids.take(place.take(segments.indices)))
+        if len(self.segments) > KNOWN_SEGMENTS:
+            self.segments, self.ids = segments.dictionary, self.ids.take(place)
+        return found
 
 
 def byte_characters() -> list[str]:
@@ -103,21 +135,23 @@ def tokenizer_encoder(definition: str) -> Callable[[list[str]], list[list[int]]]
              for c in map(chr, range(256)) if PLAIN_WORD.fullmatch(c)}
     table[ord(" ")] = "" if spaceless else letters[ord(" ")]
 
-    seen: dict[str, list[int]] = {}
-
     def encode(strings: list[str]) -> list[list[int]]:
-        nonlocal seen
-        known = [seen.get(x) or ([t.id for t in merges.tokenize(x.translate(table))] if PLAIN_WORD.fullmatch(x) else None)
-                 for x in strings]
-        others = iter(tokenizer.encode_batch_fast([x for x, ids in zip(strings, known) if ids is None],
+        plain = pc.match_substring_regex(pa.array(strings, pa.string()), f"^{PLAIN_WORD.pattern}$").to_pylist()
+        words = "\n".join(compress(strings, plain)).translate(table).split("\n")
+        spelled = iter([[t.id for t in merges.tokenize(word)] for word in words])
+        others = iter(tokenizer.encode_batch_fast([x for x, word in zip(strings, plain) if not word],
                                                   add_special_tokens=False))
-        known = [next(others).ids if ids is None else ids for ids in known]
-        seen = dict(zip(strings, known))  # of the last batch only, so that memory stays bounded
-        return known
+        return [next(spelled) if word else next(others).ids for word in plain]
 
     return encode
 
 
+@lru_cache(maxsize=1)
+def known_segments(definition: str) -> KnownSegments:
+    """What this process knows of a tokenizer: tasks that it runs one after the other share it."""
+    return KnownSegments(tokenizer_encoder(definition))
+
+
 def append_id(ids: np.ndarray, ends: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and offsets as of ``encode_texts`` with one more id after each text's own."""
     return np.insert(ids, ends[1:], end_id).astype(np.int32, copy=False), ends + np.arange(len(ends))

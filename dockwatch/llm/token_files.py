@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dockwatch.llm.segments import append_id, byte_slices, encode_texts, tokenizer_encoder
+from dockwatch.llm.segments import append_id, byte_slices, known_segments
 
 ORC_OPTIONS = {
     "compression": "zstd",
@@ -37,9 +37,9 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
     empty, so its document holds the end id alone. Repeated rows are all kept.
     """
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, before, encoder = TaskContext.get().partitionId(), 0, tokenizer_encoder(definition)
+        part, before, encoder = TaskContext.get().partitionId(), 0, known_segments(definition)
         for batch in byte_slices(batches, "text"):
-            ids, ends = append_id(*encode_texts(batch.column("text"), encoder), end_id)
+            ids, ends = append_id(*encoder.encode_texts(batch.column("text")), end_id)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.full(len(batch), part, np.int32)), pa.array(before + ends[:-1]),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)],
