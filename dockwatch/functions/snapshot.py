@@ -8,12 +8,11 @@ checks below are explicit and decide which polls a load accepts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockwatch.schemas import (SNAPSHOT_FOR_CAPACITY, SNAPSHOT_FOR_COUNTS, SNAPSHOT_FOR_STATIONS,
-                               STATION_RAW, VEHICLE_RAW)
+from dockwatch.schemas import STATION_RAW, VEHICLE_RAW
 
 GOOD_STATUS = 200
 
@@ -33,19 +32,44 @@ _CHECK_STATION = T.StructType([
 ])
 SNAPSHOT_FOR_CHECKS = T.StructType([T.StructField("stations", T.ArrayType(_CHECK_STATION))])
 
-def is_json_object(body: Column) -> Column:
-    """True when the whole text is one JSON object. Repeated keys are allowed, as JSON does.
 
-    Spark's reader stops at the end of the first value and also takes names in single quotes. As the
-    only element of an array, the text may have nothing after it, and its first name must be quoted.
+# Strict JSON: no names in single quotes, no NaN.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _closed_by(body: Column) -> Column:
+    """Text that follows a body where it ends. It depends on the body, which so cannot hold it."""
+    return F.xxhash64(body).cast("string")
+
+
+def _parse_alone(body: Column, schema: T.StructType) -> Column:
+    """A body parsed as the first of two elements of an array, the second of which says that the first has ended.
+
+    Spark's reader stops at the end of the first value and would take no notice of what follows.
     """
-    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
-    return F.coalesce(F.json_object_keys(body).isNotNull() & alone & body.rlike(r'^\s*\{\s*["}]'), F.lit(False))
+    element = T.StructType([*schema.fields, T.StructField("closed_by", T.StringType())])
+    text = F.concat(F.lit("["), body, F.lit(',{"closed_by":"'), _closed_by(body), F.lit('"}]'))
+    return F.from_json(text, T.ArrayType(element), _STRICT)
+
 
+def _is_whole(parts: Column, body: Column) -> Column:
+    last = F.get(parts, F.lit(1))["closed_by"]
+    return F.coalesce((F.size(parts) == 2) & F.get(parts, F.lit(0)).isNotNull() & (last == _closed_by(body)), F.lit(False))
 
-def parse_stations(body: Column, schema: T.StructType) -> Column:
-    """The ``stations`` array of a body; null when missing, null or not an array."""
-    return F.from_json(body, schema)["stations"]
+
+def is_json_object(body: Column) -> Column:
+    """True when the whole text is one JSON object. Repeated keys are allowed, as JSON does."""
+    return _is_whole(_parse_alone(body, T.StructType([])), body)
+
+
+def parse_bodies(polls: DataFrame, schema: T.StructType) -> DataFrame:
+    """``polls`` with ``is_object``, whether the whole body is one JSON object, and its ``stations``.
+
+    Each body is parsed once. ``stations`` is null when the object has none, or no array of that name.
+    """
+    parsed = polls.withColumn("parts", _parse_alone(F.col("body"), schema))
+    return (parsed.withColumn("is_object", _is_whole(F.col("parts"), F.col("body")))
+            .withColumn("stations", F.when(F.col("is_object"), F.get("parts", F.lit(0))["stations"])).drop("parts"))
 
 
 def station_vehicle_count(station: Column) -> Column:
@@ -127,7 +151,6 @@ def vehicle_columns(station_id: Column, v: Column) -> list[Column]:
     ]
 
 
-def is_good_snapshot(status: Column, body: Column) -> Column:
-    """A poll a load can read: status 200 and an object body with a stations array."""
-    stations = parse_stations(body, SNAPSHOT_FOR_COUNTS)
-    return F.coalesce((status == GOOD_STATUS) & is_json_object(body) & stations.isNotNull(), F.lit(False))
+def is_good_snapshot() -> Column:
+    """Of parsed polls, those a load can read: status 200 and an object body with a stations array."""
+    return F.coalesce((F.col("status") == GOOD_STATUS) & F.col("stations").isNotNull(), F.lit(False))

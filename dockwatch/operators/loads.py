@@ -29,11 +29,8 @@ def check_polls(polls: DataFrame, mode: str, clock: datetime | None = None) -> D
     Rows are stamped with the minute of ``clock``, or else of the poll's own fetch time.
     """
     snap.rules_for(mode)
-    parsed = polls.select(
-        "url", "fetched_at", "status",
-        snap.load_time(F.col("fetched_at") if clock is None else F.lit(utc(clock))).alias("ingestion_time"),
-        snap.is_json_object(F.col("body")).alias("is_object"),
-        snap.parse_stations(F.col("body"), _SCHEMAS[mode]).alias("stations"))
+    parsed = snap.parse_bodies(polls, _SCHEMAS[mode]).withColumn(
+        "ingestion_time", snap.load_time(F.col("fetched_at") if clock is None else F.lit(utc(clock))))
     flags = snap.rule_flags(F.col("status"), F.col("is_object"), F.col("stations"))
     return parsed.select("url", "fetched_at", "ingestion_time", "stations",
                          snap.broken_rules(flags, mode).alias("reasons"))

@@ -17,21 +17,16 @@ from dockwatch.schemas import SNAPSHOT_FOR_CAPACITY, SNAPSHOT_FOR_COUNTS, SNAPSH
 
 def snapshot_scan(polls: DataFrame) -> DataFrame:
     """Per landed row: whether the body is a JSON object, and its station and vehicle counts."""
-    parsed = polls.select(
-        "url", "fetched_at", "status",
-        snap.is_json_object(F.col("body")).alias("parsed"),
-        snap.parse_stations(F.col("body"), SNAPSHOT_FOR_COUNTS).alias("stations"))
-    stations = F.when(F.col("parsed"), F.col("stations"))
-    return parsed.select(
-        "url", "fetched_at", "status", "parsed",
-        F.size(stations).cast("bigint").alias("station_count"),
-        snap.vehicle_total(stations).alias("vehicle_count"))
+    return snap.parse_bodies(polls, SNAPSHOT_FOR_COUNTS).select(
+        "url", "fetched_at", "status", F.col("is_object").alias("parsed"),
+        F.size("stations").cast("bigint").alias("station_count"),
+        snap.vehicle_total(F.col("stations")).alias("vehicle_count"))
 
 
 def snapshot_top_keys(polls: DataFrame) -> DataFrame:
     """Top-level keys of each body that is a JSON object, once per poll and key."""
-    return (polls.select("url", "fetched_at", F.explode(F.json_object_keys("body")).alias("key_name"))
-            .distinct())
+    return (polls.where(snap.is_json_object(F.col("body")))
+            .select("url", "fetched_at", F.explode(F.json_object_keys("body")).alias("key_name")).distinct())
 
 
 def ingestion_keys(polls: DataFrame) -> DataFrame:
@@ -41,18 +36,15 @@ def ingestion_keys(polls: DataFrame) -> DataFrame:
             .select("url", "fetched_at", *[c.alias(n) for n, c in keys.items()]))
 
 
-def _parsed(polls: DataFrame, schema, keep_invalid_shape: bool = False) -> DataFrame:
-    return polls.select(
-        "url", "fetched_at", "status",
-        snap.load_time(F.col("fetched_at")).alias("ingestion_time"),
-        snap.is_json_object(F.col("body")).alias("is_object"),
-        snap.parse_stations(F.col("body"), schema).alias("stations"))
+def _parsed(polls: DataFrame, schema) -> DataFrame:
+    return snap.parse_bodies(polls, schema).select(
+        "url", "fetched_at", "status", snap.load_time(F.col("fetched_at")).alias("ingestion_time"), "is_object", "stations")
 
 
 def flatten_stations(polls: DataFrame) -> DataFrame:
     """Every station element of every good-status object body, nothing rejected."""
     parsed = _parsed(polls.where(F.col("status") == snap.GOOD_STATUS), SNAPSHOT_FOR_STATIONS)
-    rows = parsed.where(F.col("is_object") & F.col("stations").isNotNull())
+    rows = parsed.where(F.col("stations").isNotNull())
     return (rows.select("ingestion_time", F.explode("stations").alias("s"))
             .select(*snap.station_columns(F.col("s")), "ingestion_time"))
 
@@ -60,7 +52,7 @@ def flatten_stations(polls: DataFrame) -> DataFrame:
 def flatten_vehicles(polls: DataFrame) -> DataFrame:
     """Every vehicle element of every station of every good-status object body."""
     parsed = _parsed(polls.where(F.col("status") == snap.GOOD_STATUS), SNAPSHOT_FOR_CAPACITY)
-    rows = parsed.where(F.col("is_object") & F.col("stations").isNotNull())
+    rows = parsed.where(F.col("stations").isNotNull())
     stations = rows.select("ingestion_time", F.explode("stations").alias("s"))
     return (stations.select("ingestion_time", F.col("s.id").alias("sid"), F.explode("s.vehicles").alias("v"))
             .select(*snap.vehicle_columns(F.col("sid"), F.col("v")), "ingestion_time"))

@@ -1,19 +1,64 @@
 """Hand-worked cases of what counts as a JSON body, a number and a dock count."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockwatch.functions.casting import cast_text_rows
-from dockwatch.functions.snapshot import is_json_object, parse_stations, station_columns
-from dockwatch.schemas import SNAPSHOT_FOR_STATIONS
+from dockwatch.functions.snapshot import is_json_object, parse_bodies, station_columns
+from dockwatch.operators import feeds, snapshots
+from dockwatch.plans.snapshots import run_load
+from dockwatch.schemas import FEED_POLLS, SNAPSHOT_FOR_STATIONS
+from dockwatch.streaming import ingest
+from dockwatch.streaming.common import table_stream
 
 BODIES = {
     '{"mode": "stations"}': True, ' {"a": 1, "a": 2} ': True, "{}": True, '{"a": {"b": [1, 2]}}\n': True,
     "{'mode': 'stations'}": False, '{"mode": "stations"} trailing': False, '{"a": 1}, {"b": 2}': False,
-    '[{"a": 1}]': False, '"text"': False, "": False, '{"a": 1': False,
+    '[{"a": 1}]': False, '"text"': False, "": False, '{"a": 1': False, "null": False, "7": False, "[]": False,
+    '{"a": 1}]': False, '{"a": 1}] trailing': False, '{"a": 1},{"closed_by":"1"}]': False, '{"a": "tab\there"}': False,
+    '{"a": NaN}': False, '{"a": 1},': False, '{"a": 1}{"b": 2}': False, '{"stations": {"id": 1}}': True,
 }
 
+# Made up for the test: a body with one vehicle at one station, and texts that only begin with such a body.
+GOOD = '{"stations":[{"id":7,"vehicles":[{"id":"v","type":{"id":1}}]}]}'
+BAD = [GOOD + "]", GOOD + "] Service restarted", GOOD + " x", GOOD.replace('"', "'"), GOOD[:-1]]
+
+
+@pytest.fixture
+def odd_polls(spark, fresh_dir):
+    rows = [(str(i), 200, body, datetime(2026, 5, 1, i)) for i, body in enumerate([GOOD, *BAD])]
+    spark.createDataFrame(rows, FEED_POLLS).write.parquet(f"{fresh_dir}/feed_polls.parquet")
+    return spark.read.parquet(f"{fresh_dir}/feed_polls.parquet")
+
+
+def test_loads_take_nothing_from_text_that_only_begins_as_a_snapshot(spark, odd_polls, fresh_dir):
+    run_load(odd_polls, "capacity", f"{fresh_dir}/batch", f"{fresh_dir}/batch_rejected")
+    stream = table_stream(spark, fresh_dir, "feed_polls", FEED_POLLS)
+    ingest.start_load_stream(stream, "capacity", f"{fresh_dir}/stream", f"{fresh_dir}/stream_rejected",
+                             f"{fresh_dir}/checkpoint").awaitTermination()
+    for name in ("batch", "stream"):
+        assert [r["vehicle_id"] for r in spark.read.parquet(f"{fresh_dir}/{name}").collect()] == ["v"]
+        rejected = spark.read.parquet(f"{fresh_dir}/{name}_rejected").collect()
+        assert sorted((r["url"], r["reason"]) for r in rejected) == [(str(i + 1), "not_json") for i in range(len(BAD))]
+
+
+def test_reports_take_nothing_from_it_either(odd_polls):
+    assert [tuple(r) for r in snapshots.snapshot_top_keys(odd_polls).select("url", "key_name").collect()] == [("0", "stations")]
+    scan = {r["url"]: (r["parsed"], r["station_count"], r["vehicle_count"]) for r in snapshots.snapshot_scan(odd_polls).collect()}
+    assert scan == {"0": (True, 1, 1)} | {str(i + 1): (False, None, None) for i in range(len(BAD))}
+    assert {r["url"]: r["good"] for r in feeds.poll_flags(odd_polls).collect()} == {
+        str(i): i == 0 for i in range(len(BAD) + 1)}
+
+
+def test_no_body_stops_the_inventory_of_fields(spark):
+    deep = '{"a":' + "[" * 100_000 + "]" * 100_000 + "}"
+    bodies = [deep, '{"\\ud800": 1}', '{"a": NaN}', '{"fine": 1}', None, ""]
+    polls = spark.createDataFrame([("u", datetime(2026, 5, 1), b) for b in bodies], "url string, fetched_at timestamp, body string")
+    assert sorted(r["path"] for r in feeds.feed_fields(polls).collect()) == ["?", "fine"]
+
 
 def test_only_whole_json_objects_count(spark):
     rows = spark.createDataFrame([(b,) for b in BODIES], "body string")
@@ -23,8 +68,7 @@ def test_only_whole_json_objects_count(spark):
 @pytest.mark.parametrize("sent,stored", [("20", 20), ("20.0", 20), ("null", None)])
 def test_dock_counts_in_any_numeric_form(spark, sent, stored):
     body = spark.createDataFrame([(f'{{"stations": [{{"id": 1, "capacity": {sent}}}]}}',)], "body string")
-    station = parse_stations(F.col("body"), SNAPSHOT_FOR_STATIONS)[0]
-    assert body.select(*station_columns(station)).first()["capacity"] == stored
+    assert parse_bodies(body, SNAPSHOT_FOR_STATIONS).select(*station_columns(F.col("stations")[0])).first()["capacity"] == stored
 
 
 @pytest.mark.parametrize("text,fits", [("97.5", True), ("-1e2", True), (".5", True), ("97.5d", False), ("1e2f", False)])
