@@ -51,3 +51,19 @@ def fetch_feeds(feeds: DataFrame, partitions: int | None = None,
     active = feeds.where(F.col("active")).select("feed_id", "url")
     parts = partitions or active.sparkSession.sparkContext.defaultParallelism
     return active.repartition(parts).mapInPandas(_fetch_batches(timeout), FETCH_SCHEMA)
+
+
+def fetch_polls(polls: DataFrame, timeout: float = DEFAULT_TIMEOUT_SECONDS) -> DataFrame:
+    """The answer to each poll: what its ``address`` gives now, as ``url``, ``status``, ``body`` and ``fetched_at``.
+
+    An answer is stamped with the poll's ``polled_at``, or with the clock where that is null.
+    """
+    def run(batches):
+        for batch in batches:
+            answers = [fetch_one(address, timeout) for address in batch["address"]]
+            stamps = pd.to_datetime(batch["polled_at"], utc=True).fillna(pd.Timestamp.now(timezone.utc))
+            yield pd.DataFrame({"url": batch["url"], "status": pd.array([a[0] for a in answers], "Int32"),
+                                "body": [a[1] for a in answers], "fetched_at": stamps})
+
+    spread = polls.repartition(polls.sparkSession.sparkContext.defaultParallelism)
+    return spread.mapInPandas(run, "url string, status int, body string, fetched_at timestamp")

@@ -22,14 +22,20 @@ from dockwatch.sinks.tables import conform, with_date_partition
 from dockwatch.streaming.common import read_batches, start, write_batch
 
 
-def load_batch(polls: DataFrame, batch_id: int, mode: str, table_path: str, rejects_path: str) -> None:
-    """Check one micro-batch of polls, then write accepted rows and rejected polls for it."""
+def load_batch(polls: DataFrame, batch_id: int, mode: str, table_path: str, rejects_path: str,
+               counts_path: str | None = None) -> None:
+    """Check one micro-batch of polls, then write accepted rows and rejected polls for it.
+
+    ``counts_path`` also gets the number of rows that each poll gave.
+    """
     schema = STATIONS if mode == "stations" else CAPACITY
     checked = loads.check_polls(polls, mode).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = with_date_partition(conform(loads.accepted_rows(checked, mode), schema))
         write_batch(rows, table_path, batch_id, ["ingestion_date"])
         write_batch(loads.rejected_polls(checked), rejects_path, batch_id)
+        if counts_path:
+            write_batch(loads.loaded_rows(checked, mode), counts_path, batch_id)
     finally:
         checked.unpersist()
 
