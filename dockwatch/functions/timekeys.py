@@ -89,9 +89,10 @@ def ingestion_keys(ts: Column) -> dict[str, Column]:
     }
 
 
-def time_bounds(df: DataFrame, column: str = "ingestion_time") -> tuple[datetime | None, datetime | None]:
-    """Smallest and greatest value of a timestamp column, read with one small aggregate."""
-    row = df.agg(F.unix_micros(F.min(column)).alias("lo"), F.unix_micros(F.max(column)).alias("hi")).first()
+def time_bounds(df: DataFrame, column: str = "ingestion_time",
+                last_column: str | None = None) -> tuple[datetime | None, datetime | None]:
+    """Smallest value of a timestamp column and greatest of it (or of another), read with one small aggregate."""
+    row = df.agg(F.unix_micros(F.min(column)).alias("lo"), F.unix_micros(F.max(last_column or column)).alias("hi")).first()
     if row is None or row["lo"] is None:
         return None, None
     return from_micros(row["lo"]), from_micros(row["hi"])

@@ -17,8 +17,8 @@ from dockwatch.operators import availability as av
 from dockwatch.plans.params import latest_run, run_hour_span
 from dockwatch.schemas import CAPACITY
 from dockwatch.session import scratch_path
-from dockwatch.sinks.tables import (append_run_hours, append_table, merge_rows, read_availability, read_partitioned,
-                                    replace_run_hours)
+from dockwatch.sinks.tables import (append_run_hours, append_table, kept_rows, merge_rows, read_availability,
+                                    read_partitioned, replace_run_hours)
 from dockwatch.sources.tables import read_table
 
 
@@ -38,11 +38,11 @@ def availability_rollup(spark: SparkSession, base_dir: str, as_of: datetime | No
     stations, capacity = _base(spark, base_dir)
     as_of = as_of or latest_run(capacity)
     ids = spark.read.parquet(station_ids_path).select("station_id") if station_ids_path else None
-    result = av.availability_rollup(stations, capacity, as_of, station_ids=ids)
+    result = kept_rows(av.availability_rollup(stations, capacity, as_of, station_ids=ids), "rollup_run")
     _, hour = run_bounds(as_of)
     append_run_hours(result.withColumn("run_hour", F.lit(hour)),
                      table_path or scratch_path(spark, "stations_capacity_aggregated"))
-    return result
+    return result.orderBy(F.col("station_id").asc(), F.col("ingestion_time").desc())
 
 
 def time_slots(spark: SparkSession, base_dir: str, as_of: datetime | None = None) -> DataFrame:
@@ -109,6 +109,26 @@ def availability_backfill(spark: SparkSession, base_dir: str, first_hour: dateti
     return read_availability(spark, path, first_hour, last_hour)
 
 
+def availability_carried(spark: SparkSession, base_dir: str) -> DataFrame:
+    return av.carried_availability(*_base(spark, base_dir))
+
+
+def station_histories(spark: SparkSession, base_dir: str, table: str | None = None, buckets: int = 16) -> DataFrame:
+    """Store each station's whole availability in one row of a catalog table, and return that table.
+
+    The table is bucketed and sorted by station: a filter on ``station_id`` opens one bucket's files, and
+    joins on it need no shuffle. Without a name, a new one is made whose files lie in the scratch folder.
+    """
+    stations, capacity = _base(spark, base_dir)
+    rows = av.station_histories(stations, capacity, *run_hour_span(capacity))
+    writer = rows.repartition(buckets, "station_id").write.bucketBy(buckets, "station_id").sortBy("station_id").mode("overwrite")
+    if table is None:
+        path = scratch_path(spark, "station_histories")
+        table, writer = path.rsplit("/", 1)[1].replace("-", "_"), writer.option("path", path)
+    writer.saveAsTable(table)
+    return spark.table(table)
+
+
 def merge_late_loads(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
     """Merge the folder's late vehicle loads into a capacity table stored by date, and return the table.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockwatch.operators import profiles as pr
 from dockwatch.plans.params import latest_run
+from dockwatch.session import scratch_path
 from dockwatch.sources.tables import read_table
 
 
@@ -50,3 +51,10 @@ def full_station_share(spark: SparkSession, base_dir: str) -> DataFrame:
 def station_occupancy(spark: SparkSession, base_dir: str, as_of: datetime | None = None) -> DataFrame:
     stations, capacity = _base(spark, base_dir)
     return pr.station_occupancy(stations, capacity, as_of or latest_run(capacity))
+
+
+def weekly_availability_quantiles(spark: SparkSession, base_dir: str, summary_path: str | None = None, days: int = 7) -> DataFrame:
+    """Store a histogram for each station and day, and answer every span of days from those."""
+    path = summary_path or scratch_path(spark, "daily_histograms")
+    pr.daily_histograms(*_base(spark, base_dir)).write.parquet(path)
+    return pr.span_quantiles(spark.read.parquet(path), days)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockwatch.schemas import CAPACITY, FEED_POLLS, STATIONS
 from dockwatch.session import scratch_path
 from dockwatch.sinks.landing import read_landing
-from dockwatch.streaming import ingest, rollup, serving
+from dockwatch.streaming import ingest, outages, rollup, serving, windows
 from dockwatch.streaming.common import table_stream
 
 
@@ -48,9 +48,16 @@ def stream_raw_landing(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_windowed_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream_windows")
-    capacity = table_stream(spark, base_dir, "capacity", CAPACITY)
-    _run(serving.start_windowed_counts(capacity, f"{root}/partials", f"{root}/checkpoint"))
-    return serving.read_windowed_counts(spark, f"{root}/partials")
+    counts = windows.window_table(spark, f"{root}/counts")
+    _run(windows.start_windowed_counts(table_stream(spark, base_dir, "capacity", CAPACITY), counts, f"{root}/checkpoint"))
+    return counts.read()
+
+
+def feed_outages(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = scratch_path(spark, "stream_outages")
+    outcomes = outages.outcome_table(spark, f"{root}/outcomes")
+    _run(outages.start_outcome_stream(table_stream(spark, base_dir, "feed_polls", FEED_POLLS), outcomes, f"{root}/checkpoint"))
+    return outages.feed_outages(outcomes.read())
 
 
 def stream_latest_availability(spark: SparkSession, base_dir: str) -> DataFrame:

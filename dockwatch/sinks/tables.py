@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from dockwatch.functions.timekeys import utc
 from dockwatch.schemas import AVAILABILITY, column_names
+from dockwatch.session import scratch_path
 
 DATE_PARTITION = "ingestion_date"
 RUN_HOUR_PARTITION = "run_hour_key"
@@ -57,6 +58,13 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.schema(full).parquet(path)
 
 
+def kept_rows(rows: DataFrame, name: str) -> DataFrame:
+    """Rows written to a new scratch folder and read back, so that several writes agree on them."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def run_hour_key(run_hour: F.Column) -> F.Column:
     """Folder-safe text key of a run hour (no colons), e.g. 20260505T09."""
     return F.date_format(run_hour, "yyyyMMdd'T'HH")

@@ -3,16 +3,14 @@
 A windowed aggregate cannot emit the zero rows the availability needs, so the
 stream instead drives recomputation. Each micro-batch of station ids and
 vehicle rows (one stream, so batches apply in order) is stored first; then
-every run hour it can change is recomputed from the stored rows and written
-over that hour's partition:
+these run hours are recomputed from the stored rows and replaced:
 
 * hours whose twelve marks received rows in the batch;
-* hours that entered the loaded span [lo, hi] with this batch;
-* every hour in the span, when the batch lists a station id never seen before
-  (it adds zero or counted rows to every run).
+* hours that entered the loaded span [lo, hi] with this batch.
 
-Writes replace whole run-hour partitions, so replaying a batch, or a late
-load for an old hour, leaves each hour exactly once in the table.
+A station id never seen before adds rows to every other hour as well. Only its
+own rows are computed, and they are stored beside those hours. All writes carry
+the batch's number, so replaying a batch leaves each row exactly once.
 """
 
 from __future__ import annotations
@@ -23,16 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dockwatch.functions.timekeys import (MARK_STEP_MINUTES, from_micros, is_aligned, run_hour_of_mark,
-                                          step_interval, truncate_hour)
-from dockwatch.operators.availability import fill_counts, mark_counts
+from dockwatch.functions.timekeys import is_aligned, run_hour_of_mark, time_bounds, truncate_hour
+from dockwatch.operators.availability import fill_station_hours, station_hours
 from dockwatch.session import exists
-from dockwatch.sinks.tables import read_availability, replace_run_hours
+from dockwatch.sinks.run_hours import RunHours
+from dockwatch.sinks.tables import kept_rows
 from dockwatch.streaming.common import BATCH_COLUMN, read_batches, start, write_batch
 from dockwatch.streaming.serving import VersionedTable
 
 HOUR = timedelta(hours=1)
-SPAN = timedelta(minutes=55)
 
 
 def rollup_events(stations: DataFrame, capacity: DataFrame) -> DataFrame:
@@ -57,7 +54,7 @@ class RollupStore:
         self.root = root.rstrip("/")
         self.capacity = f"{self.root}/capacity_seen"
         self.stations = f"{self.root}/stations_seen"
-        self.table = f"{self.root}/availability"
+        self.table = RunHours(spark, f"{self.root}/availability")
         self.bounds = VersionedTable(spark, f"{self.root}/bounds")
 
     def seen(self, path: str, schema: str, before_batch: int | None = None) -> DataFrame:
@@ -70,79 +67,43 @@ class RollupStore:
         return stored.where(F.col(BATCH_COLUMN) < F.lit(int(before_batch))).drop(BATCH_COLUMN)
 
 
-def _hours(start: datetime, stop: datetime) -> list[datetime]:
-    out, h = [], start
-    while h <= stop:
-        out.append(h)
-        h += HOUR
-    return out
-
-
-def recompute_hours(spark: SparkSession, store: RollupStore, hours: DataFrame, lo_hour: datetime,
-                    hi_hour: datetime) -> None:
-    """Recompute the given run hours (within lo_hour..hi_hour) from the stored rows of those hours alone.
-
-    The hours come to the driver: there are at most as many as the loaded span has.
-    """
-    in_span = hours.where(F.col("run_hour").between(F.lit(lo_hour), F.lit(hi_hour)))
-    changed = sorted(from_micros(r[0]) for r in in_span.select(F.unix_micros("run_hour")).distinct().collect())
-    if not changed:
-        return
-    stations = store.seen(store.stations, "station_id string")
-    capacity = store.seen(store.capacity,
-                          "station_id string, vehicle_type_id string, ingestion_time timestamp, ingestion_date date")
-    grid = (stations.select("station_id", F.explode(F.array(*[F.lit(h) for h in changed])).alias("run_hour"))
-            .select("station_id", "run_hour", F.explode(F.sequence(
-                F.col("run_hour") - F.lit(SPAN), F.col("run_hour"), step_interval(MARK_STEP_MINUTES))).alias("ingestion_time")))
-    dates = sorted({t.date() for h in changed for t in (h - SPAN, h)})
-    rows = capacity.where(F.col("ingestion_date").isin(dates)
-                          & run_hour_of_mark(F.col("ingestion_time")).isin(changed))
-    counts = mark_counts(rows, changed[0] - SPAN, changed[-1])
-    filled = fill_counts(grid.drop("run_hour"), counts)
-    replace_run_hours(filled.withColumn("run_hour", run_hour_of_mark(F.col("ingestion_time"))), store.table)
-
-
 def rollup_batch(spark: SparkSession, store: RollupStore, batch: DataFrame, batch_id: int) -> None:
-    """Store one micro-batch of events and recompute every run hour it can change."""
+    """Store one micro-batch of events and write every run hour and row it can change."""
     batch = batch.persist()
     try:
         parked = batch.where(F.col("kind") == "vehicle").select("station_id", "vehicle_type_id", "ingestion_time")
         listed = batch.where(F.col("kind") == "station").select("station_id", "ingestion_time")
         # Ids stored by earlier batches only: a replay of this batch must find the same new ids.
         before = store.seen(store.stations, "station_id string", before_batch=batch_id)
-        new_ids = listed.select("station_id").distinct().subtract(before).persist()
-        has_new_station = new_ids.limit(1).count() > 0
+        new_ids = kept_rows(listed.select("station_id").distinct().subtract(before), "new_station_ids")
         write_batch(parked.withColumn("ingestion_date", F.to_date("ingestion_time")), store.capacity, batch_id,
                     ["ingestion_date"])
         write_batch(new_ids, store.stations, batch_id)
-        new_ids.unpersist()
 
         previous = store.bounds.latest(before=batch_id)
-        old = previous.first() if previous is not None else None
-        got = parked.agg(F.unix_micros(F.min("ingestion_time")).alias("lo"),
-                         F.unix_micros(F.max("ingestion_time")).alias("hi")).first()
-        los = [v for v in (old["lo"] if old else None, got["lo"]) if v is not None]
-        his = [v for v in (old["hi"] if old else None, got["hi"]) if v is not None]
-        if not los:
+        spans = parked.agg(F.min("ingestion_time").alias("lo"), F.max("ingestion_time").alias("hi"))
+        lo, hi = time_bounds(spans if previous is None else spans.unionByName(previous), "lo", "hi")
+        if lo is None:
             return
-        lo, hi = min(los), max(his)
-        store.bounds.write(spark.createDataFrame([(lo, hi)], "lo bigint, hi bigint"), batch_id)
-        lo_hour, hi_hour = first_whole_hour(from_micros(lo)), truncate_hour(from_micros(hi))
-        if lo_hour > hi_hour:
+        store.bounds.write(spark.createDataFrame([(lo, hi)], "lo timestamp, hi timestamp"), batch_id)
+        first, last = first_whole_hour(lo), truncate_hour(hi)
+        if first > last:
             return
-        if has_new_station:
-            hours = _hours(lo_hour, hi_hour)
-            changed = spark.createDataFrame([(h,) for h in hours], "run_hour timestamp")
-        else:
-            touched = (parked.where(is_aligned(F.col("ingestion_time")))
-                       .select(run_hour_of_mark(F.col("ingestion_time")).alias("run_hour")))
-            old_span = set()
-            if old and old["lo"] is not None:
-                old_lo, old_hi = first_whole_hour(from_micros(old["lo"])), truncate_hour(from_micros(old["hi"]))
-                old_span = set(_hours(old_lo, old_hi)) if old_lo <= old_hi else set()
-            entered = [h for h in _hours(lo_hour, hi_hour) if h not in old_span]
-            changed = touched.unionByName(spark.createDataFrame([(h,) for h in entered], "run_hour timestamp"))
-        recompute_hours(spark, store, changed, lo_hour, hi_hour)
+        span = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last), F.lit(HOUR))).alias("run_hour"))
+        stored = store.table.hours(before=batch_id).select("run_hour")
+        touched = (parked.where(is_aligned(F.col("ingestion_time")))
+                   .select(run_hour_of_mark(F.col("ingestion_time")).alias("run_hour")).distinct())
+        changed = kept_rows(span.join(stored, "run_hour", "left_anti")
+                            .union(span.join(touched, "run_hour", "left_semi")).distinct(), "changed_hours")
+        capacity = store.seen(store.capacity,
+                              "station_id string, vehicle_type_id string, ingestion_time timestamp, ingestion_date date")
+        ids = store.seen(store.stations, "station_id string")
+        replaced = fill_station_hours(station_hours(ids, changed), changed, capacity)
+        added = None
+        if not new_ids.isEmpty():  # the new stations' own rows in hours that stay as they are
+            others = kept_rows(stored.join(changed, "run_hour", "left_anti"), "other_hours")
+            added = fill_station_hours(station_hours(new_ids, others), others, capacity)
+        store.table.update(batch_id, replaced=replaced, added=added)
     finally:
         batch.unpersist()
 
@@ -155,4 +116,4 @@ def start_rollup_stream(spark: SparkSession, events: DataFrame, root: str, check
 
 
 def read_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return read_availability(spark, RollupStore(spark, root).table)
+    return RollupStore(spark, root).table.read()

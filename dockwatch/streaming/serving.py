@@ -2,7 +2,7 @@
 
 Late rows must count however late they come, so no watermark drops them and
 no state store grows without bound. Windowed counts are additive: each
-micro-batch appends its partial counts and readers sum them. The two
+micro-batch appends its partial counts and readers sum them (``windows.py`` merges them). The two
 per-station tables are small (one row per station), so each micro-batch
 writes a new version merged from the previous one; versions are keyed by
 batch id, which makes a replayed batch rebuild the same version.
@@ -12,14 +12,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from dockwatch.operators.availability import ELECTRIC_TYPE, MECHANIC_TYPE
 from dockwatch.operators.stations import ATTRIBUTES, TIE_ORDER
 from dockwatch.session import finished_folders, remove_own_folder
-from dockwatch.streaming.common import read_batches, start, write_batch
+from dockwatch.streaming.common import start
 
 WINDOW = "5 minutes"
+WINDOW_COUNTS = T.StructType([
+    T.StructField("station_id", T.StringType()), T.StructField("vehicle_type_id", T.StringType()),
+    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
+    T.StructField("vehicles", T.LongType())])
 VERSION_COLUMN = "version"
 
 
@@ -31,19 +36,10 @@ def window_partials(batch: DataFrame) -> DataFrame:
                     F.col("w.end").alias("window_end"), "vehicles"))
 
 
-def start_windowed_counts(capacity: DataFrame, partials_path: str, checkpoint: str,
-                          trigger: dict | None = None) -> StreamingQuery:
-    writer = capacity.writeStream.foreachBatch(
-        lambda batch, batch_id: write_batch(window_partials(batch), partials_path, batch_id))
-    return start(writer, checkpoint, trigger)
-
-
-def read_windowed_counts(spark: SparkSession, partials_path: str) -> DataFrame:
-    """Running totals: the partial counts of every batch so far, summed per window."""
-    return (read_batches(spark, partials_path)
-            .groupBy("station_id", "vehicle_type_id", "window_start", "window_end")
-            .agg(F.sum("vehicles").alias("vehicles"))
-            .select("station_id", "vehicle_type_id", "window_start", "window_end", "vehicles"))
+def merge_windows(partials: DataFrame) -> DataFrame:
+    """Partial counts of many batches as one row per station, type and window."""
+    return (partials.groupBy("station_id", "vehicle_type_id", "window_start", "window_end")
+            .agg(F.sum("vehicles").alias("vehicles")))
 
 
 class VersionedTable:

@@ -52,6 +52,8 @@ def _normalise(frame: pd.DataFrame) -> pd.DataFrame:
 def _cell(v):
     if v is None:
         return ("",)
+    if getattr(v, "ndim", 0):
+        v = v.tolist()
     if isinstance(v, bool) or type(v).__name__ in ("bool", "bool_"):
         return ("b", bool(v))
     if isinstance(v, (int, float)) or type(v).__module__ == "numpy" and hasattr(v, "dtype") and v.dtype.kind in "iuf":
