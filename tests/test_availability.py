@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from helpers import assert_same_rows, data_dir, duck_rows, spark_rows
 from dockwatch.operators import availability as av
 from dockwatch.plans import availability as jobs
+from dockwatch.plans.params import latest_run
 from dockwatch.schemas import CAPACITY, STATIONS
+from dockwatch.sources.tables import read_table
 
 
 def ts(text):
@@ -71,7 +73,8 @@ def test_null_station_gets_zero_rows(spark):
 
 def test_rollup_reads_capacity_once_without_python(spark):
     base = data_dir("sf0.01")
-    plan = jobs.availability_rollup(spark, base)._jdf.queryExecution().executedPlan().toString()
+    tables = [read_table(spark, base, name) for name in ("stations", "capacity")]
+    plan = av.availability_rollup(*tables, latest_run(tables[1]))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 2  # stations and capacity, once each
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
