@@ -3,9 +3,9 @@
 Fingerprints that differ in at most d bits agree on all but d of d + 4 bit blocks. The index has an
 upper node for each way to choose those blocks and each pattern that fingerprints share on them, so
 the differences of a pair all lie in the few free bits below some node. Within a node the
-fingerprints stand in Gray order, where neighbours differ little, and fall into lower nodes by the
-first half of their free bits. Two lower nodes whose patterns already differ in more than d bits
-are passed over as a whole; otherwise only the differences left over count for their members.
+fingerprints stand in Gray order, and each run of neighbours that share the first half of the free
+bits is a lower node. Two lower nodes whose patterns already differ in more than d bits are passed
+over as a whole; otherwise only the differences left over count for their members.
 
 Only different fingerprints enter the index, so no node holds more of them than its free bits can
 tell apart, however many copies a document has.
@@ -77,15 +77,18 @@ def upper_masks(max_bits: int) -> list[tuple[int, int]]:
 
 
 def node_links(codes: np.ndarray, half: int, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of one upper node's codes that differ in at most ``max_bits`` bits."""
-    patterns, member = np.unique(codes & np.uint64(half), return_inverse=True)
-    order = np.argsort(member, kind="stable")
-    bounds = np.concatenate(([0], np.cumsum(np.bincount(member))))
+    """Pairs of one upper node's codes that differ in at most ``max_bits`` bits.
+
+    ``codes`` are in Gray order. It keeps codes with the same first bits together, so a lower node is
+    a run of neighbours and ends where the pattern of ``half`` changes.
+    """
+    shared = codes & np.uint64(half)
+    bounds = np.concatenate(([0], np.flatnonzero(shared[1:] != shared[:-1]) + 1, [len(codes)]))
+    patterns = shared[bounds[:-1]]
     for a, pattern in enumerate(patterns):
         apart = np.bitwise_count(patterns[a:] ^ pattern)
         for b in np.flatnonzero(apart <= max_bits):
-            left = codes[order[bounds[a]:bounds[a + 1]]]
-            right = codes[order[bounds[a + b]:bounds[a + b + 1]]]
+            left, right = codes[bounds[a]:bounds[a + 1]], codes[bounds[a + b]:bounds[a + b + 1]]
             # The lower nodes differ in apart[b] bits, so that many fewer are left for their members.
             rest = np.bitwise_count((left[:, None] ^ right[None, :]) & ~np.uint64(half))
             i, j = np.nonzero(rest <= max_bits - apart[b])

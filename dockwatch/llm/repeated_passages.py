@@ -5,8 +5,8 @@ suffix array would show that, but few suffixes are worth sorting. Every passage
 own bytes decide: the 32 bytes inside it with the smallest hash. Only passages whose anchor occurs
 twice can repeat. If all that surrounds an anchor has one checksum wherever it occurs, all of its
 passages repeat. Otherwise those with the same anchor meet in one task. There the texts after the
-anchors, and those before them read backwards, are sorted deep-shallow: by their first bytes, and then
-each group that still ties by a blind trie. Both orders tell which passages are equal.
+anchors, and those before them read backwards, are sorted deep-shallow: by a multikey quicksort of their
+first bytes, and then each group that still ties by a blind trie. Both orders tell which passages are equal.
 
 Where an anchor is so common that its passages would crowd one task, they are counted by checksum
 instead, which Spark adds up before and after the shuffle.
@@ -15,6 +15,7 @@ instead, which Spark adds up before and after the shuffle.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,11 @@ from dockwatch.llm.storage import stored
 
 ANCHOR = 32
 SHALLOW_BYTES = 16
+SMALL_PART = 32
 # Passages around one anchor that are still sorted in one task, and rows that a task sorts at once.
 GROUP_ROWS = 20_000
+# At most so many anchors count as crowded, whatever the size of the collection.
+CROWDED_KEYS = 1_000
 PLACE_BITS = 24
 BLOCK = 1 << 22
 SLICE_BYTES = 8 << 20
@@ -113,6 +117,29 @@ def trie_order(strings: list[bytes]) -> tuple[list[int], list[int]]:
     return order, common
 
 
+def shallow_groups(strings: list[bytes]) -> list[list[int]]:
+    """The strings' numbers, those with the same first bytes together, in the order of these bytes.
+
+    A multikey quicksort: strings are parted by their next eight bytes into those below, at and above
+    the median, and only those at it go on to the eight bytes after. Small parts are sorted at once.
+    """
+    heads = [s[:SHALLOW_BYTES].ljust(SHALLOW_BYTES, b"\0") for s in strings]
+    words = np.frombuffer(b"".join(heads), ">u8").astype(np.uint64).reshape(-1, SHALLOW_BYTES // 8)
+    groups, parts = [], [(np.arange(len(strings)), 0)]
+    while parts:
+        rows, depth = parts.pop()
+        if depth == words.shape[1]:
+            groups.append(rows.tolist())
+        elif len(rows) <= SMALL_PART:
+            ordered = sorted(rows.tolist(), key=heads.__getitem__)
+            groups += [list(group) for _, group in groupby(ordered, key=heads.__getitem__)]
+        else:
+            keys = words[rows, depth]
+            median = np.partition(keys, len(keys) // 2)[len(keys) // 2]
+            parts += [(rows[keys > median], depth), (rows[keys == median], depth + 1), (rows[keys < median], depth)]
+    return groups
+
+
 def sort_strings(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Deep-shallow order of the strings, and the length that each has in common with the one before.
 
@@ -121,17 +148,12 @@ def sort_strings(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     numbers: dict[bytes, int] = {}
     which = np.array([numbers.setdefault(s, len(numbers)) for s in strings])
     different = list(numbers)
-    # Shallow: by the first bytes, all at once. Deep: the groups that still tie, one trie each.
-    heads = np.array([s[:SHALLOW_BYTES].ljust(SHALLOW_BYTES, b"\0") for s in different], f"S{SHALLOW_BYTES}")
-    order = np.argsort(heads, kind="stable")
-    bounds = np.append(np.flatnonzero(np.concatenate(([True], heads[order][1:] != heads[order][:-1]))), len(order))
     ranked, common = [], []
-    for a, b in zip(bounds, bounds[1:]):
-        group = order[a:b].tolist()
-        inside, shared = trie_order([different[i] for i in group]) if b - a > 1 else ([0], [0])
+    for group in shallow_groups(different):
+        inside, shared = trie_order([different[i] for i in group]) if len(group) > 1 else ([0], [0])
+        if ranked:
+            shared[0] = common_length(different[ranked[-1]], different[group[inside[0]]])
         ranked += [group[i] for i in inside]
-        if a:
-            shared[0] = common_length(different[ranked[a - 1]], different[ranked[a]])
         common += shared
     rank = np.empty(len(different), np.int64)
     rank[ranked] = np.arange(len(different))
@@ -169,6 +191,17 @@ def batch_of(columns: dict[str, tuple[list, pa.DataType]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in columns.values()], list(columns))
 
 
+def with_counts(places: DataFrame, common: DataFrame, crowd: int) -> DataFrame:
+    """``places`` of the anchors in ``common``, with their columns there: ``n``, the number of places, among them.
+
+    Anchors with more than ``crowd`` places are few, no more than all places divided by ``crowd``. They are
+    sent to every task, so that their places stay where they are; only the others are gathered by anchor.
+    """
+    crowded = F.broadcast(common.where(F.col("n") > crowd))
+    others = places.join(crowded.select("key"), "key", "left_anti")
+    return places.join(crowded, "key").unionByName(others.join(common.where(F.col("n") <= crowd), "key"))
+
+
 def remove_repeated_passages(docs: DataFrame, span: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document without the bytes that some repeated passage of ``span`` bytes covers.
 
@@ -262,8 +295,9 @@ def remove_repeated_passages(docs: DataFrame, span: int = 200, id_col: str = "do
 
     found = stored(docs.sparkSession, texts.select("row", "data").mapInArrow(
         anchors, "key bigint, around bigint, row bigint, place bigint"), "anchors")
-    common = found.groupBy("key").agg(F.count("*").alias("n"), (F.min("around") == F.max("around")).alias("same")).where("n > 1")
-    places = found.drop("around").join(common, "key")
+    common = stored(docs.sparkSession, found.groupBy("key").agg(
+        F.count("*").alias("n"), (F.min("around") == F.max("around")).alias("same")).where("n > 1"), "common-anchors")
+    places = with_counts(found.drop("around"), common, max(GROUP_ROWS, found.count() // CROWDED_KEYS))
     first, more = F.shiftright("place", 16), F.shiftright("place", 8).bitwiseAND(F.lit(255))
     alike = places.where("same").select("row", first.alias("start"), (first + more + span).alias("stop"))
     sorted_rows = contexts(places.where(~F.col("same") & (F.col("n") <= GROUP_ROWS))).repartition("key").sortWithinPartitions("key")

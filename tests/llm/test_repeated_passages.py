@@ -28,7 +28,7 @@ def found_removal(docs, span):
 
 
 def test_small_table_and_odd_rows(spark, odd_docs, sf_small):
-    docs = odd_docs.select("doc_id", "text").where("doc_id is null or doc_id <> 9").union(
+    docs = odd_docs.select("doc_id", "text").union(
         queries.read_documents(spark, sf_small).selectExpr("doc_id + 100", "text"))
     want = plain_removal([(r["text"] or "").encode() for r in docs.collect()], 200)
     assert sum(w[1] for w in want)
@@ -52,6 +52,10 @@ def test_strings_sort_with_common_lengths():
     draw = random.Random(1)
     strings = [bytes(draw.choice(b"ab\0") for _ in range(draw.randint(0, 40))) for _ in range(300)]
     strings += [b"a" * 30 + s for s in strings[:100]]
+    groups = repeated_passages.shallow_groups(strings)
+    heads = [{strings[i][:16].ljust(16, b"\0") for i in group} for group in groups]
+    assert sorted(i for group in groups for i in group) == list(range(len(strings)))
+    assert all(len(h) == 1 for h in heads) and [h.pop() for h in heads] == sorted({s[:16].ljust(16, b"\0") for s in strings})
     order, common = repeated_passages.sort_strings(strings)
     for i in range(1, len(order)):
         a, b = strings[order[i - 1]], strings[order[i]]
