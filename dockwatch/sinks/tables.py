@@ -16,10 +16,12 @@ from pyspark.sql import types as T
 
 from dockwatch.functions.timekeys import utc
 from dockwatch.schemas import AVAILABILITY, column_names
-from dockwatch.session import scratch_path
+from dockwatch.session import exists, scratch_path
 
 DATE_PARTITION = "ingestion_date"
 RUN_HOUR_PARTITION = "run_hour_key"
+# Folder inside a merged table that lists the files without repeats; readers pass over names that start so.
+MERGED_FILES = "_merged_files"
 
 
 class SchemaMismatch(ValueError):
@@ -105,19 +107,40 @@ def read_availability(spark: SparkSession, path: str, first_hour: datetime | Non
     return rows.drop(RUN_HOUR_PARTITION)
 
 
+def _files_of_dates(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """``file`` and its ``ingestion_date`` for every file that ``rows`` of a date-partitioned table are read from."""
+    files = spark.createDataFrame([("/".join(f.split("/")[-2:]),) for f in rows.inputFiles()], "file string")
+    day = F.substring_index(F.substring_index("file", "/", 1), "=", -1)
+    return files.select("file", F.try_to_date(day, "yyyy-MM-dd").alias(DATE_PARTITION))
+
+
 def merge_rows(spark: SparkSession, late: DataFrame, path: str, schema: T.StructType, staging_path: str) -> None:
     """Merge late rows into a date-partitioned table so that it holds each distinct row once.
 
     Only dates that gain rows or lose repeats are written. Their rows are stored in ``staging_path``
     first, so a merge that is stopped while it replaces dates can be finished from there, and merging
-    the same rows again changes nothing.
+    the same rows again changes nothing. Nothing else may write to the table meanwhile.
+
+    Each merge records the table's files, which now hold no repeats. The next one reads only the dates
+    that late rows carry or that got other files since, not the whole history.
     """
-    stored = read_partitioned(spark, path, schema).withColumn("stored", F.lit(1))
-    arrived = with_date_partition(conform(late, schema)).withColumn("stored", F.lit(0))
-    rows = (stored.unionByName(arrived).groupBy(*column_names(schema), DATE_PARTITION)
-            .agg(F.sum("stored").alias("copies")))
+    stored = read_partitioned(spark, path, schema)
+    arrived = with_date_partition(conform(late, schema))
+    record = f"{path}/{MERGED_FILES}"
+    known = spark.read.schema("file string").parquet(record) if exists(spark, record) else None
+    if known is not None:
+        changed = _files_of_dates(spark, stored).join(known, "file", "left_anti")
+        dates = changed.select(DATE_PARTITION).union(arrived.select(DATE_PARTITION)).distinct().collect()
+        day = F.col(DATE_PARTITION)  # one folder holds all rows without a time, and is always read
+        stored = stored.where(day.isNull() | day.isin([r[0] for r in dates if r[0] is not None]))
+    rows = (stored.withColumn("stored", F.lit(1)).unionByName(arrived.withColumn("stored", F.lit(0)))
+            .groupBy(*column_names(schema), DATE_PARTITION).agg(F.sum("stored").alias("copies")))
     changed = rows.where(F.col("copies") != 1).select(F.col(DATE_PARTITION).alias("changed_date")).distinct()
     merged = rows.join(changed, F.col(DATE_PARTITION).eqNullSafe(F.col("changed_date")), "left_semi").drop("copies")
     merged.write.partitionBy(DATE_PARTITION).parquet(staging_path)
     (read_partitioned(spark, staging_path, schema).hint("rebalance", DATE_PARTITION)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DATE_PARTITION).parquet(path))
+    files = _files_of_dates(spark, read_partitioned(spark, path, schema)).select("file")
+    if known is not None:
+        files = files.join(known, "file", "left_anti")
+    files.coalesce(1).write.mode("append").parquet(record)

@@ -60,6 +60,37 @@ def test_merge_writes_only_changed_dates_and_repeats_nothing(spark, fresh_dir):
     assert os.listdir(f"{table}/ingestion_date=2026-05-05") == untouched
 
 
+def test_later_merges_read_only_the_dates_concerned(spark, fresh_dir):
+    table, day = os.path.join(fresh_dir, "capacity"), 24 * 60
+    untimed = vehicle("10", "z", 0)[:-1] + (None,)
+
+    def rows(*found):
+        return spark.createDataFrame(list(found), CAPACITY)
+
+    def held():
+        return sorted((r.vehicle_id, str(r.ingestion_date)) for r in read_partitioned(spark, table, CAPACITY).collect())
+
+    append_table(rows(*(vehicle("10", "a", n * day) for n in range(4)), untimed, untimed), table, CAPACITY)
+    merge_rows(spark, rows(vehicle("10", "b", 0)), table, CAPACITY, os.path.join(fresh_dir, "1"))
+    days = [f"2026-05-0{5 + n}" for n in range(4)]
+    want = [("a", d) for d in days] + [("b", days[0]), ("z", "None")]
+    assert held() == want
+    # A merge that read the second day again would fail on this file, which holds no Parquet any more.
+    folder = f"{table}/ingestion_date={days[1]}"
+    [name] = [f for f in os.listdir(folder) if f.startswith("part-")]
+    with open(f"{folder}/{name}", "rb") as file:
+        whole = file.read()
+    os.remove(f"{folder}/.{name}.crc")
+    with open(f"{folder}/{name}", "wb") as file:
+        file.write(b"made unreadable for the test")
+    # Repeats that were appended since, on a date that the late rows don't carry, still go.
+    append_table(rows(vehicle("10", "a", 2 * day), vehicle("10", "c", 2 * day)), table, CAPACITY)
+    merge_rows(spark, rows(vehicle("10", "d", 3 * day), untimed), table, CAPACITY, os.path.join(fresh_dir, "2"))
+    with open(f"{folder}/{name}", "wb") as file:
+        file.write(whole)
+    assert held() == sorted([*want, ("c", days[2]), ("d", days[3])])
+
+
 def test_drift_names_only_the_changed_hour(spark):
     known = spark.createDataFrame([station("10", 0), station("2", 0)], STATIONS)
     before = [vehicle("10", "a", 0), vehicle("10", "a", 60)]
