@@ -3,6 +3,7 @@
 import hashlib
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -117,6 +118,41 @@ def test_plan_is_gapless_and_near_the_bound(seed):
     assert len(bins) <= 1.25 * max(-(-total // capacity), large) + 1
 
 
+def fewest_bins(lengths, capacity):
+    """The least number of bins that hold all lengths, by trying every way to fill them."""
+    lengths, best = sorted(lengths, reverse=True), len(lengths)
+
+    def fill(at, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if at == len(lengths):
+            best = len(rooms)
+            return
+        for room in sorted({r for r in rooms if r >= lengths[at]}):
+            left = list(rooms)
+            left.remove(room)
+            fill(at + 1, [*left, room - lengths[at]])
+        fill(at + 1, [*rooms, capacity - lengths[at]])
+
+    fill(0, [])
+    return best
+
+
+@pytest.mark.parametrize("least", [1, 11])
+def test_small_plans_against_the_true_minimum(least):
+    """Lengths above a third of the capacity are paired as well as can be; with shorter ones it takes one bin more at most."""
+    draw, more = random.Random(least), 0
+    for _ in range(300):
+        lengths = [draw.randint(least, 30) for _ in range(draw.randint(1, 9))]
+        plan = packing.plan_sequences(Counter(lengths), 30)
+        bins = {p.sequence + k // p.each for p in plan for k in range(p.stop - p.first)}
+        beyond = len(bins) - fewest_bins(lengths, 30)
+        assert 0 <= beyond <= (least == 1)
+        more += beyond
+    assert more <= 15
+
+
 def test_empty_table(spark, odd_docs, word_tokenizer, byte_tokenizer, ranks, tmp_path):
     none = odd_docs.where("false")
     assert not byte_pairs.encode_documents(none, ranks).count()
