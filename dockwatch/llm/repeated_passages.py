@@ -191,15 +191,15 @@ def batch_of(columns: dict[str, tuple[list, pa.DataType]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in columns.values()], list(columns))
 
 
-def with_counts(places: DataFrame, common: DataFrame, crowd: int) -> DataFrame:
-    """``places`` of the anchors in ``common``, with their columns there: ``n``, the number of places, among them.
+def with_counts(places: DataFrame, counts: DataFrame, key: str, crowd: int) -> DataFrame:
+    """``places`` whose ``key`` is in ``counts``, with its columns there: ``n``, the number of such places, among them.
 
-    Anchors with more than ``crowd`` places are few, no more than all places divided by ``crowd``. They are
-    sent to every task, so that their places stay where they are; only the others are gathered by anchor.
+    Keys with more than ``crowd`` places are few, no more than all places divided by ``crowd``. They are
+    sent to every task, so that their places stay where they are; only the others are gathered by key.
     """
-    crowded = F.broadcast(common.where(F.col("n") > crowd))
-    others = places.join(crowded.select("key"), "key", "left_anti")
-    return places.join(crowded, "key").unionByName(others.join(common.where(F.col("n") <= crowd), "key"))
+    crowded = F.broadcast(counts.where(F.col("n") > crowd))
+    others = places.join(crowded.select(key), key, "left_anti")
+    return places.join(crowded, key).unionByName(others.join(counts.where(F.col("n") <= crowd), key))
 
 
 def remove_repeated_passages(docs: DataFrame, span: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -297,16 +297,21 @@ def remove_repeated_passages(docs: DataFrame, span: int = 200, id_col: str = "do
         anchors, "key bigint, around bigint, row bigint, place bigint"), "anchors")
     common = stored(docs.sparkSession, found.groupBy("key").agg(
         F.count("*").alias("n"), (F.min("around") == F.max("around")).alias("same")).where("n > 1"), "common-anchors")
-    places = with_counts(found.drop("around"), common, max(GROUP_ROWS, found.count() // CROWDED_KEYS))
+    crowd = max(GROUP_ROWS, found.count() // CROWDED_KEYS)
+    places = with_counts(found.drop("around"), common, "key", crowd)
     first, more = F.shiftright("place", 16), F.shiftright("place", 8).bitwiseAND(F.lit(255))
     alike = places.where("same").select("row", first.alias("start"), (first + more + span).alias("stop"))
     sorted_rows = contexts(places.where(~F.col("same") & (F.col("n") <= GROUP_ROWS))).repartition("key").sortWithinPartitions("key")
     ranges = sorted_rows.mapInArrow(compare, "row bigint, start bigint, stop bigint")
-    spelled = contexts(places.where(~F.col("same") & (F.col("n") > GROUP_ROWS))).mapInArrow(
-        spell, "passage binary, row bigint, start bigint")
-    twice = spelled.groupBy("passage").agg(F.count("*").alias("n")).where("n > 1").select("passage")
-    counted = spelled.join(twice, "passage").select("row", "start", (F.col("start") + span).alias("stop"))
-    gone = alike.union(ranges).union(counted).groupBy("row").agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
+    gone = alike.union(ranges)
+    if not common.where(~F.col("same") & (F.col("n") > GROUP_ROWS)).isEmpty():
+        spelled = contexts(places.where(~F.col("same") & (F.col("n") > GROUP_ROWS))).mapInArrow(
+            spell, "passage binary, row bigint, start bigint")
+        twice = spelled.groupBy("passage").agg(F.count("*").alias("n")).where("n > 1")
+        # An anchor has at most 256 passages, which bounds the crowded ones as well.
+        counted = with_counts(spelled, twice, "passage", crowd)
+        gone = gone.union(counted.select("row", "start", (F.col("start") + span).alias("stop")))
+    gone = gone.groupBy("row").agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
     return texts.join(gone, "row", "left").select("doc_id", "data", "ranges").mapInArrow(
         remove, f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
