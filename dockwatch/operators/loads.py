@@ -20,9 +20,19 @@ from dockwatch.functions import snapshot as snap
 from dockwatch.functions.timekeys import utc
 from dockwatch.schemas import SNAPSHOT_FOR_CAPACITY, SNAPSHOT_FOR_STATIONS
 
+# Polls may carry this column: how many calls load each of them, 1 without it.
+CALLS = "calls"
+
 _SCHEMAS = {"stations": SNAPSHOT_FOR_STATIONS, "capacity": SNAPSHOT_FOR_CAPACITY}
 
 
+def for_each_call(rows: DataFrame) -> DataFrame:
+    """Each row once for every call that its ``calls`` counts; rows without that column stay as they are."""
+    if CALLS not in rows.columns:
+        return rows
+    return rows.withColumn("call", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(CALLS)))).drop("call", CALLS)
+
+
 def check_polls(polls: DataFrame, mode: str, clock: datetime | None = None) -> DataFrame:
     """Parse each landed row once for a load and attach the rules it breaks.
 
@@ -33,30 +43,36 @@ def check_polls(polls: DataFrame, mode: str, clock: datetime | None = None) -> D
         "ingestion_time", snap.load_time(F.col("fetched_at") if clock is None else F.lit(utc(clock))))
     flags = snap.rule_flags(F.col("status"), F.col("is_object"), F.col("stations"))
     return parsed.select("url", "fetched_at", "ingestion_time", "stations",
-                         snap.broken_rules(flags, mode).alias("reasons"))
+                         snap.broken_rules(flags, mode).alias("reasons"), *_calls(polls))
+
+
+def _calls(polls: DataFrame) -> list[str]:
+    return [CALLS] if CALLS in polls.columns else []
 
 
 def accepted_rows(checked: DataFrame, mode: str) -> DataFrame:
-    """Flat table rows of the polls that break no rule."""
+    """Flat table rows of the polls that break no rule, once for each call. Only flat rows are repeated, never bodies."""
+    calls = _calls(checked)
     good = checked.where(F.size("reasons") == 0)
-    stations = good.select("ingestion_time", F.explode("stations").alias("s"))
+    stations = good.select("ingestion_time", *calls, F.explode("stations").alias("s"))
     if mode == "stations":
-        return stations.select(*snap.station_columns(F.col("s")), "ingestion_time")
-    vehicles = stations.select("ingestion_time", F.col("s.id").alias("sid"), F.explode("s.vehicles").alias("v"))
-    return vehicles.select(*snap.vehicle_columns(F.col("sid"), F.col("v")), "ingestion_time")
+        return for_each_call(stations.select(*snap.station_columns(F.col("s")), "ingestion_time", *calls))
+    vehicles = stations.select("ingestion_time", *calls, F.col("s.id").alias("sid"), F.explode("s.vehicles").alias("v"))
+    return for_each_call(vehicles.select(*snap.vehicle_columns(F.col("sid"), F.col("v")), "ingestion_time", *calls))
 
 
 def loaded_rows(checked: DataFrame, mode: str) -> DataFrame:
     """Per landed row: how many table rows it gives, none when it breaks a rule."""
     rows = F.size("stations").cast("bigint") if mode == "stations" else snap.vehicle_total(F.col("stations"))
-    return checked.select("url", "fetched_at", "ingestion_time",
-                          F.when(F.size("reasons") == 0, rows).otherwise(F.lit(0)).cast("bigint").alias("loaded_rows"))
+    return for_each_call(checked.select(
+        "url", "fetched_at", "ingestion_time", *_calls(checked),
+        F.when(F.size("reasons") == 0, rows).otherwise(F.lit(0)).cast("bigint").alias("loaded_rows")))
 
 
 def rejected_polls(checked: DataFrame) -> DataFrame:
-    """One row per rejected poll and reason."""
-    return (checked.where(F.size("reasons") > 0)
-            .select("url", "fetched_at", F.explode("reasons").alias("reason")))
+    """One row per rejected poll and reason, once for each call."""
+    return for_each_call(checked.where(F.size("reasons") > 0)
+                         .select("url", "fetched_at", *_calls(checked), F.explode("reasons").alias("reason")))
 
 
 def rejections(rejected: dict[str, DataFrame]) -> DataFrame:

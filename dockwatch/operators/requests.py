@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockwatch.functions.snapshot import is_json_object
+from dockwatch.operators.loads import CALLS, for_each_call
 
 FAILED = "failed"
 
@@ -34,15 +35,23 @@ def accepted_runs(requests: DataFrame) -> DataFrame:
             .withColumn("run_time", F.date_trunc("minute", "received_at")))
 
 
+def polls_with_calls(requests: DataFrame, polls: DataFrame, load: str) -> DataFrame:
+    """Each poll landed in the minute of an accepted call of one load, once, with the number of ``calls`` that read it.
+
+    Calls are counted per minute and sent to the polls, one small row a minute, so bodies stay where they are.
+    """
+    calls = accepted_runs(requests).where(F.col("load") == load).groupBy("run_time").agg(F.count(F.lit(1)).alias(CALLS))
+    landed = polls.withColumn("run_time", F.date_trunc("minute", "fetched_at")).join(F.broadcast(calls), "run_time")
+    return landed.select(*polls.columns, CALLS)
+
+
 def polls_to_load(requests: DataFrame, polls: DataFrame, load: str) -> DataFrame:
     """The polls that the accepted calls of one load read: all those landed in a call's minute.
 
     Every call runs its load, so a minute with several calls (such as a retried one) gives its polls
-    once for each. Calls are counted per minute first, so bodies meet one row each.
+    once for each.
     """
-    calls = accepted_runs(requests).where(F.col("load") == load).groupBy("run_time").agg(F.count(F.lit(1)).alias("calls"))
-    landed = polls.withColumn("run_time", F.date_trunc("minute", "fetched_at")).join(calls, "run_time")
-    return landed.select(*polls.columns, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("calls")))).drop("col")
+    return for_each_call(polls_with_calls(requests, polls, load))
 
 
 def request_mix(requests: DataFrame) -> DataFrame:

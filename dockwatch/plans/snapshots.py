@@ -13,7 +13,7 @@ from dockwatch.functions.timekeys import from_micros, prune_dates, time_bounds,
 from dockwatch.operators import loads
 from dockwatch.operators import snapshots as ops
 from dockwatch.operators.availability import availability_backfill
-from dockwatch.operators.requests import polls_to_load
+from dockwatch.operators.requests import polls_with_calls
 from dockwatch.schemas import CAPACITY, FEED_POLLS, STATIONS
 from dockwatch.session import scratch_path
 from dockwatch.sinks.landing import land_polls, read_landing
@@ -106,10 +106,11 @@ def run_entry_calls(spark: SparkSession, requests: DataFrame, polls: DataFrame,
                     capacity_path: str, rejects_path: str) -> None:
     """Run the load each accepted call asks for over the polls landed in the call's minute.
 
-    Calls whose body is not a JSON object load nothing. Each call appends its rows, also a retried one.
+    Calls whose body is not a JSON object load nothing. Each call appends its rows, also a retried one,
+    but a poll that several calls load is parsed and checked once.
     """
     for mode, path in (("stations", stations_path), ("capacity", capacity_path)):
-        run_load(polls_to_load(requests, polls, mode), mode, path, f"{rejects_path}/{mode}")
+        run_load(polls_with_calls(requests, polls, mode), mode, path, f"{rejects_path}/{mode}")
 
 
 def load_both(polls: DataFrame, root: str) -> None:

@@ -155,6 +155,17 @@ def test_every_call_runs_its_load(spark):
     assert requests.polls_to_load(calls, polls, "stations").count() == 1
 
 
+def test_a_poll_of_many_calls_is_parsed_once(spark, fresh_dir):
+    polls = spark.createDataFrame([("u", 200, BODIES["good"], at(0)), ("v", 200, "{", at(0)), ("u", 200, BODIES["good"], at(1))], FEED_POLLS)
+    calls = spark.createDataFrame([(n, at(0), "{}") for n in range(30)], ETL_REQUESTS)  # made up for the test
+    checked = loads.check_polls(requests.polls_with_calls(calls, polls, "capacity"), "capacity")
+    assert sorted((r.url, r.calls) for r in checked.collect()) == [("u", 30), ("v", 30)]
+    snapshots.run_entry_calls(spark, calls, polls, f"{fresh_dir}/stations", f"{fresh_dir}/capacity", f"{fresh_dir}/rejected")
+    stored = read_partitioned(spark, f"{fresh_dir}/capacity", CAPACITY)
+    assert sorted((r.vehicle_id, r["count"]) for r in stored.groupBy("vehicle_id").count().collect()) == [("1", 30), ("2", 30)]
+    assert spark.read.parquet(f"{fresh_dir}/rejected/capacity").count() == 30
+
+
 def test_feed_fields(spark):
     polls = [("u", 200, '{"a": {"b c": [1, 2.5, "x", null, []]}, "": true}', at(0)), ("u", 503, '{"a": null}', at(5)),
              ("u", 503, '{"a": null}', at(5)), ("u", 200, '{"a": 1} more', at(6)), ("u", 200, '[{"a": 1}]', at(7)), ("u", 200, "", at(8))]
