@@ -13,17 +13,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from dockwatch.session import finished_folders
+from dockwatch.session import finished_folders, stored_bytes
 from dockwatch.streaming.common import BATCH_COLUMN
 from dockwatch.streaming.serving import VersionedTable
 
+# Size of the files that a compaction aims at.
+FILE_BYTES = 32 << 20
+
 
 class BatchedTable:
     """A table written by numbered batches. ``merge`` turns the rows of many batches into what one would hold."""
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, merge: Callable[[DataFrame], DataFrame] | None = None):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
-        self.merge = merge or (lambda rows: rows)
+        self.merge = merge
         self.manifest = VersionedTable(spark, f"{self.root}/manifest")
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
@@ -54,7 +57,13 @@ class BatchedTable:
 
     def read(self) -> DataFrame:
         """The table's content: the stored rows, merged."""
-        return self.merge(self.stored())
+        return self.merge(self.stored()) if self.merge else self.stored()
+
+    def compacted(self) -> DataFrame:
+        """The content in few partitions. Rows that need no merging are read file after file, without a shuffle."""
+        if self.merge:
+            return self.read().hint("rebalance")
+        return self.stored().coalesce(1 + sum(stored_bytes(self.spark, folder) for folder in self._folders()) // FILE_BYTES)
 
     def compact(self) -> None:
         """Merge all finished batches into few files. Without new ones nothing is written."""
@@ -62,6 +71,6 @@ class BatchedTable:
         if later:
             version = self.manifest.next_version()
             folder = f"{self.root}/merged/{version:012d}"
-            self.merge(self._read(self._folders())).hint("rebalance").write.mode("overwrite").parquet(folder)
+            self.compacted().write.mode("overwrite").parquet(folder)
             self.manifest.write(self.spark.createDataFrame(
                 [(folder, int(later[-1].split("=")[1]))], "folder string, last_batch bigint"), version)

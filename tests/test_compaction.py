@@ -37,3 +37,13 @@ def test_nothing_changes_for_readers(spark, fresh_dir):
                                       F.col("vehicles").alias("count"))) == whole
     assert bag(vehicles.read()) == bag(rows)
     assert len(os.listdir(f"{fresh_dir}/counts/merged")) == 3
+
+
+def test_rows_without_merging_are_compacted_without_a_shuffle(spark, fresh_dir):
+    vehicles = windows.vehicle_table(spark, fresh_dir)
+    rows = spark.createDataFrame([("10", str(n), None, None, "1", "Bike", None) for n in range(8)], CAPACITY)
+    for batch in range(4):
+        vehicles.write(rows.repartition(2), batch)
+    assert "Exchange" not in vehicles.compacted()._jdf.queryExecution().executedPlan().toString()
+    vehicles.compact()
+    assert len(vehicles.stored().inputFiles()) == 1 and vehicles.stored().count() == 32
