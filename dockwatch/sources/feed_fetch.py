@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import urllib.error
 import urllib.request
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
 
 import pandas as pd
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 
 FETCH_SCHEMA = "feed_id bigint, url string, status int, body string, fetched_at timestamp, error string"
 DEFAULT_TIMEOUT_SECONDS = 30.0
+# Answers leave a task in parts of about so many characters of text, however many feeds it fetches.
+PART_CHARS = 4_000_000
 
 
 def fetch_one(url: str, timeout: float) -> tuple[int | None, str | None, str | None]:
@@ -34,14 +37,27 @@ def fetch_one(url: str, timeout: float) -> tuple[int | None, str | None, str | N
     return status, raw.decode("utf-8", errors="replace"), None
 
 
+def in_parts(answers: Iterable[dict]) -> Iterator[pd.DataFrame]:
+    """The answers as data frames whose bodies have about ``PART_CHARS`` characters together."""
+    part, size = [], 0
+    for answer in answers:
+        part.append(answer)
+        size += len(answer["body"] or "")
+        if size >= PART_CHARS:
+            yield pd.DataFrame(part)
+            part, size = [], 0
+    if part:
+        yield pd.DataFrame(part)
+
+
 def _fetch_batches(timeout: float):
+    def answer(feed_id: int, url: str) -> dict:
+        status, body, error = fetch_one(url, timeout)
+        return {"feed_id": feed_id, "url": url, "status": status, "body": body, "fetched_at": datetime.now(timezone.utc), "error": error}
+
     def run(batches):
         for batch in batches:
-            rows = []
-            for feed_id, url in zip(batch["feed_id"], batch["url"]):
-                status, body, error = fetch_one(url, timeout)
-                rows.append((feed_id, url, status, body, datetime.now(timezone.utc), error))
-            yield pd.DataFrame(rows, columns=["feed_id", "url", "status", "body", "fetched_at", "error"])
+            yield from in_parts(answer(*feed) for feed in zip(batch["feed_id"], batch["url"]))
     return run
 
 
@@ -58,12 +74,16 @@ def fetch_polls(polls: DataFrame, timeout: float = DEFAULT_TIMEOUT_SECONDS) -> D
 
     An answer is stamped with the poll's ``polled_at``, or with the clock where that is null.
     """
+    def answer(url: str, address: str, polled_at: pd.Timestamp) -> dict:
+        status, body, _ = fetch_one(address, timeout)
+        return {"url": url, "status": status, "body": body,
+                "fetched_at": pd.Timestamp.now(timezone.utc) if pd.isna(polled_at) else polled_at}
+
     def run(batches):
         for batch in batches:
-            answers = [fetch_one(address, timeout) for address in batch["address"]]
-            stamps = pd.to_datetime(batch["polled_at"], utc=True).fillna(pd.Timestamp.now(timezone.utc))
-            yield pd.DataFrame({"url": batch["url"], "status": pd.array([a[0] for a in answers], "Int32"),
-                                "body": [a[1] for a in answers], "fetched_at": stamps})
+            polled_at = pd.to_datetime(batch["polled_at"], utc=True)
+            for part in in_parts(answer(*poll) for poll in zip(batch["url"], batch["address"], polled_at)):
+                yield part.assign(status=part["status"].astype("Int32"), fetched_at=pd.to_datetime(part["fetched_at"], utc=True))
 
     spread = polls.repartition(polls.sparkSession.sparkContext.defaultParallelism)
     return spread.mapInPandas(run, "url string, status int, body string, fetched_at timestamp")

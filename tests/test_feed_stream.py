@@ -2,8 +2,10 @@
 
 from datetime import datetime, timedelta, timezone
 
+import pandas as pd
 from pyspark.sql import functions as F
 
+from dockwatch.sources import feed_fetch
 from dockwatch.sources.poll_clock import poll_marks
 from dockwatch.streaming import feeds
 
@@ -56,3 +58,13 @@ def test_a_repeated_batch_lands_nothing_again(spark, fresh_dir):
     made = feeds.polls_made(spark, f"{fresh_dir}/loaded").collect()
     assert [(r["body"], r["vehicle_rows"]) for r in made] == [(GOOD, 1)]
     assert spark.read.parquet(f"{fresh_dir}/loaded/capacity").count() == 1
+
+
+def test_a_task_holds_few_answers_at_a_time(fresh_dir, monkeypatch):
+    monkeypatch.setattr(feed_fetch, "PART_CHARS", 3 * len(GOOD))
+    with open(f"{fresh_dir}/feed", "w") as file:
+        file.write(GOOD)
+    feeds_due = pd.DataFrame({"feed_id": range(8), "url": [f"file://{fresh_dir}/feed"] * 7 + [f"file://{fresh_dir}/missing"]})
+    parts = list(feed_fetch._fetch_batches(5)([feeds_due]))
+    assert [len(part) for part in parts] == [3, 3, 2]
+    assert [n for part in parts for n in part["feed_id"]] == list(range(8))
