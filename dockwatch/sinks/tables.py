@@ -8,6 +8,8 @@ filters prune whole folders, and each load adds files without touching others.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,8 @@ DATE_PARTITION = "ingestion_date"
 RUN_HOUR_PARTITION = "run_hour_key"
 # Folder inside a merged table that lists the files without repeats; readers pass over names that start so.
 MERGED_FILES = "_merged_files"
+# Dates that one task writes side by side. A task with more of them sorts the rest of its rows by date.
+OPEN_DATES = 16
 
 
 class SchemaMismatch(ValueError):
@@ -47,11 +51,27 @@ def with_date_partition(batch: DataFrame, time_column: str = "ingestion_time") -
     return batch.withColumn(DATE_PARTITION, F.to_date(F.col(time_column)))
 
 
+@contextmanager
+def dates_side_by_side(spark: SparkSession) -> Iterator[None]:
+    """Writes in this block keep a file open for each date of a task, so that rows need no sort by date first.
+
+    Sorting would hold or spill every row of a load. The session's own setting comes back afterwards.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(OPEN_DATES))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def append_table(batch: DataFrame, path: str, schema: T.StructType,
                  time_column: str = "ingestion_time") -> None:
     """Append one batch to a date-partitioned table; never overwrites earlier loads."""
     rows = with_date_partition(conform(batch, schema), time_column)
-    rows.write.mode("append").partitionBy(DATE_PARTITION).parquet(path)
+    with dates_side_by_side(rows.sparkSession):
+        rows.write.mode("append").partitionBy(DATE_PARTITION).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -114,7 +134,20 @@ def _files_of_dates(spark: SparkSession, rows: DataFrame) -> DataFrame:
     return files.select("file", F.try_to_date(day, "yyyy-MM-dd").alias(DATE_PARTITION))
 
 
-def merge_rows(spark: SparkSession, late: DataFrame, path: str, schema: T.StructType, staging_path: str) -> None:
+def loads_to_compare(stored: DataFrame, arrived: DataFrame, columns: list[str], time_column: str) -> DataFrame:
+    """``load_time`` of every load that may hold a row twice: those that arrive, and stored ones with a repeated checksum.
+
+    Checksums tell nulls in different columns apart. Two rows that share one by chance only add a load to compare.
+    """
+    checksum = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+    sums = stored.select(F.col(time_column).alias("load_time"), checksum.alias("checksum"))
+    # Nearly all are different, so they are dealt out as they are instead of being gathered in each task first.
+    repeated = sums.repartition("load_time", "checksum").groupBy("load_time", "checksum").count().where("count > 1")
+    return repeated.select("load_time").union(arrived.select(F.col(time_column))).distinct()
+
+
+def merge_rows(spark: SparkSession, late: DataFrame, path: str, schema: T.StructType, staging_path: str,
+               time_column: str = "ingestion_time") -> None:
     """Merge late rows into a date-partitioned table so that it holds each distinct row once.
 
     Only dates that gain rows or lose repeats are written. Their rows are stored in ``staging_path``
@@ -122,10 +155,11 @@ def merge_rows(spark: SparkSession, late: DataFrame, path: str, schema: T.Struct
     the same rows again changes nothing. Nothing else may write to the table meanwhile.
 
     Each merge records the table's files, which now hold no repeats. The next one reads only the dates
-    that late rows carry or that got other files since, not the whole history.
+    that late rows carry or that got other files since, not the whole history. Equal rows are of one load,
+    so only loads that arrive or hold repeats are compared row by row; the others are copied as they are.
     """
     stored = read_partitioned(spark, path, schema)
-    arrived = with_date_partition(conform(late, schema))
+    arrived = with_date_partition(conform(late, schema), time_column)
     record = f"{path}/{MERGED_FILES}"
     known = spark.read.schema("file string").parquet(record) if exists(spark, record) else None
     if known is not None:
@@ -133,13 +167,20 @@ def merge_rows(spark: SparkSession, late: DataFrame, path: str, schema: T.Struct
         dates = changed.select(DATE_PARTITION).union(arrived.select(DATE_PARTITION)).distinct().collect()
         day = F.col(DATE_PARTITION)  # one folder holds all rows without a time, and is always read
         stored = stored.where(day.isNull() | day.isin([r[0] for r in dates if r[0] is not None]))
-    rows = (stored.withColumn("stored", F.lit(1)).unionByName(arrived.withColumn("stored", F.lit(0)))
-            .groupBy(*column_names(schema), DATE_PARTITION).agg(F.sum("stored").alias("copies")))
+    columns = column_names(schema)
+    compared = kept_rows(loads_to_compare(stored, arrived, columns, time_column), "merge_loads")
+    of_compared = F.col(time_column).eqNullSafe(F.col("load_time"))
+    rows = kept_rows(
+        stored.withColumn("stored", F.lit(1)).unionByName(arrived.withColumn("stored", F.lit(0)))
+        .join(compared, of_compared, "left_semi")
+        .groupBy(*columns, DATE_PARTITION).agg(F.sum("stored").alias("copies")), "merge_rows")
     changed = rows.where(F.col("copies") != 1).select(F.col(DATE_PARTITION).alias("changed_date")).distinct()
-    merged = rows.join(changed, F.col(DATE_PARTITION).eqNullSafe(F.col("changed_date")), "left_semi").drop("copies")
-    merged.write.partitionBy(DATE_PARTITION).parquet(staging_path)
-    (read_partitioned(spark, staging_path, schema).hint("rebalance", DATE_PARTITION)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DATE_PARTITION).parquet(path))
+    merged = (stored.join(compared, of_compared, "left_anti").unionByName(rows.drop("copies").hint("rebalance", DATE_PARTITION))
+              .join(changed, F.col(DATE_PARTITION).eqNullSafe(F.col("changed_date")), "left_semi"))
+    with dates_side_by_side(spark):
+        merged.write.partitionBy(DATE_PARTITION).parquet(staging_path)
+        (read_partitioned(spark, staging_path, schema).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(DATE_PARTITION).parquet(path))
     files = _files_of_dates(spark, read_partitioned(spark, path, schema)).select("file")
     if known is not None:
         files = files.join(known, "file", "left_anti")

@@ -11,7 +11,7 @@ from dockwatch.operators import feeds, loads, profiles, rebalancing, requests, s
 from dockwatch.plans import availability, history, reports, snapshots, staging
 from dockwatch.plans import profiles as profile_jobs
 from dockwatch.schemas import CAPACITY, ETL_REQUESTS, FEED_POLLS, STATIONS
-from dockwatch.sinks.tables import append_table, merge_rows, read_partitioned
+from dockwatch.sinks.tables import append_table, loads_to_compare, merge_rows, read_partitioned
 from helpers import assert_same_rows, data_dir, duck_rows, spark_rows
 
 NINE = datetime(2026, 5, 5, 9, tzinfo=timezone.utc)
@@ -60,6 +60,14 @@ def test_merge_writes_only_changed_dates_and_repeats_nothing(spark, fresh_dir):
     assert os.listdir(f"{table}/ingestion_date=2026-05-05") == untouched
 
 
+def test_merge_compares_only_loads_that_arrive_or_hold_repeats(spark):
+    stored = spark.createDataFrame([vehicle("10", "a", 0), vehicle("10", "b", 5), vehicle("10", "b", 5), vehicle("10", "c", 10),
+                                    ("10", None, "d", None, "1", "Bike", at(15)), (None, "10", "d", None, "1", "Bike", at(15))], CAPACITY)
+    late = spark.createDataFrame([vehicle("10", "c", 10), vehicle("10", "e", 20)], CAPACITY)
+    got = loads_to_compare(stored, late, CAPACITY.fieldNames(), "ingestion_time")
+    assert sorted(r.load_time for r in got.collect()) == [naive(at(n)) for n in (5, 10, 20)]
+
+
 def test_later_merges_read_only_the_dates_concerned(spark, fresh_dir):
     table, day = os.path.join(fresh_dir, "capacity"), 24 * 60
     untimed = vehicle("10", "z", 0)[:-1] + (None,)
