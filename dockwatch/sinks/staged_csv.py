@@ -24,7 +24,10 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# Values may span lines, so a file is read whole by one task; more rows than this go to further files.
+ROWS_PER_FILE = 500_000
+
 
 def write_csv(rows: DataFrame, path: str, schema: T.StructType, mode: str = "errorifexists") -> None:
     """Write rows under the declared schema as header-led CSV files in ``path``."""
-    conform(rows, schema).write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    conform(rows, schema).write.mode(mode).options(**CSV_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)

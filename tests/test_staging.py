@@ -10,6 +10,7 @@ from dockwatch.functions.casting import cast_text_rows
 from dockwatch.plans import staging as jobs
 from dockwatch.plans.availability import availability_rollup
 from dockwatch.schemas import CAPACITY, STATIONS
+from dockwatch.sinks import staged_csv
 from dockwatch.sinks.staged_csv import write_csv
 from dockwatch.sinks.tables import SchemaMismatch, append_table, read_partitioned
 from dockwatch.sources.feed_fetch import fetch_feeds
@@ -134,3 +135,11 @@ def test_feed_fetch_job_lands_answers_once(spark, fresh_dir):
     rows = landed.collect()
     assert [(r.feed_id, r.status, r.body) for r in rows] == [(1, 200, body)]
     assert landed.collect()[0].fetched_at == rows[0].fetched_at  # read back, not fetched again
+
+
+def test_csv_goes_to_files_of_limited_length(spark, fresh_dir, monkeypatch):
+    monkeypatch.setattr(staged_csv, "ROWS_PER_FILE", 10)
+    rows = spark.createDataFrame([("10", str(n), "two\nlines", None, "1", "Bike", None) for n in range(35)], CAPACITY).coalesce(1)
+    back = jobs.csv_roundtrip(spark, rows, CAPACITY, os.path.join(fresh_dir, "long"))
+    assert len(back.inputFiles()) == 4
+    assert_same_rows(spark_rows(back), spark_rows(rows))
