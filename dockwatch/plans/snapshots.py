@@ -16,7 +16,7 @@ from dockwatch.operators.availability import availability_backfill
 from dockwatch.operators.requests import polls_with_calls
 from dockwatch.schemas import CAPACITY, FEED_POLLS, STATIONS
 from dockwatch.session import scratch_path
-from dockwatch.sinks.landing import land_polls, read_landing
+from dockwatch.sinks.landing import BODY_ROW_GROUPS, land_polls, read_landing
 from dockwatch.sinks.tables import append_table, read_availability, read_partitioned, replace_run_hours
 from dockwatch.sources.feed_fetch import fetch_feeds
 from dockwatch.sources.tables import read_table
@@ -151,7 +151,7 @@ def fetch_land_load(spark: SparkSession, feeds: DataFrame, root: str, timeout: f
     """
     clock = datetime.now(timezone.utc).replace(second=0, microsecond=0)
     answers, run = f"{root}/landing", scratch_path(spark, "fetch-run")
-    fetch_feeds(feeds, timeout=timeout).write.parquet(f"{run}/answers")
+    fetch_feeds(feeds, timeout=timeout).write.options(**BODY_ROW_GROUPS).parquet(f"{run}/answers")
     fetched = spark.read.parquet(f"{run}/answers").select(*FEED_POLLS.fieldNames())
     land_polls(fetched, answers)
     span = time_bounds(fetched, "fetched_at")

@@ -17,11 +17,13 @@ LANDING = T.StructType(list(FEED_POLLS.fields) + [
     T.StructField("ingestion_hour", T.IntegerType()),
 ])
 LANDING_PARTITIONS = ["ingestion_date", "ingestion_hour"]
+# Readers take up to 4,096 rows of a row group into memory at once, which may be gigabytes of bodies.
+BODY_ROW_GROUPS = {"parquet.block.row.count.limit": "100"}
 
 
 def land_polls(polls: DataFrame, path: str) -> None:
     """Append landed answers under ``ingestion_date=.../ingestion_hour=...`` folders."""
-    landing_rows(polls).write.mode("append").partitionBy(*LANDING_PARTITIONS).parquet(path)
+    landing_rows(polls).write.mode("append").options(**BODY_ROW_GROUPS).partitionBy(*LANDING_PARTITIONS).parquet(path)
 
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
